@@ -23,6 +23,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans import display, funnel_reports as fr, kpi, audits, payload_reports, tsv_jobs
+from adpulse.session import scratch_dir
+from adpulse.sources.sinks import write_csv_extract
 from adpulse.sources.tables import (
     FUNNEL,
     KPI_SEGMENTS,
@@ -106,12 +108,10 @@ def adset_spend_pivot_15d(spark, tables_dir, day=DAILY_REPORT_DAY):
     return fr.adset_spend_pivot(_funnel(spark, tables_dir), day, 15)
 
 
-def funnel_extract(spark, tables_dir, day=DAILY_REPORT_DAY, out_dir=None):
+def funnel_extract(spark, tables_dir, day=DAILY_REPORT_DAY, network_text="liftoff",
+                   exclude_campaigns=fr.EXCLUDED_CAMPAIGNS, out_dir=None):
     """The extract rows; also written as a CSV dataset under ``out_dir`` (a fresh scratch folder by default)."""
-    from adpulse.session import scratch_dir
-    from adpulse.sources.sinks import write_csv_extract
-
-    rows = fr.funnel_extract(_funnel(spark, tables_dir), day)
+    rows = fr.funnel_extract(_funnel(spark, tables_dir), day, network_text, exclude_campaigns)
     write_csv_extract(rows, out_dir or scratch_dir(spark, "funnel_extract"))
     return rows
 
@@ -155,7 +155,7 @@ def kpi_daily_backfill(spark, tables_dir, start=BACKFILL_START, end=BACKFILL_END
     return kpi.kpi_daily_backfill(_kpi(spark, tables_dir), start, end, edition)
 
 
-def kpi_by_granularity(spark, tables_dir, day=KPI_GRANULARITY_DAY, edition=EDITION, denominator_edition=None):
+def kpi_by_granularity(spark, tables_dir, day=KPI_GRANULARITY_DAY, edition=EDITION, denominator_edition=EDITION):
     return kpi.kpi_by_granularity(_kpi(spark, tables_dir), day, edition, denominator_edition)
 
 

@@ -26,13 +26,12 @@ def stage_reload_rows(lines: DataFrame, day) -> tuple[DataFrame, DataFrame]:
     line for D.
     """
     d = as_date(day)
-    parsed = parse_lines(lines)
+    # Only files holding the day's text can stage a line dated D; parse just those.
+    files_of_day = lines.where(F.col("line").contains(d.isoformat())).select("stage_file").distinct()
+    parsed = parse_lines(lines.join(files_of_day, "stage_file", "left_semi"))
     rows = parsed.where(F.col("error").isNull() & (F.col("date") == F.lit(d))).select(*STATS_FACEBOOK_COLUMNS)
-    files_of_day = lines.where(F.col("line").startswith(d.isoformat())).select("stage_file").distinct()
-    quarantine = (
-        parsed.where(F.col("error").isNotNull())
-        .join(files_of_day, "stage_file", "left_semi")
-        .select("stage_file", "line_no", F.col("error").alias("reason"), F.lit(d).alias("date"))
+    quarantine = parsed.where(F.col("error").isNotNull()).select(
+        "stage_file", "line_no", F.col("error").alias("reason"), F.lit(d).alias("date")
     )
     return rows, quarantine
 

@@ -62,17 +62,20 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") ->
 
 
 def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str, staging_path: str,
-                       partition_col: str = "date") -> None:
+                       partition_col: str = "date", schema: StructType | None = None) -> None:
     """Replace exactly the partitions present in ``content`` with its rows.
 
     ``content`` must hold the complete new rows of every partition it touches.
     It is written to ``staging_path`` first, which also cuts its lineage from
-    the table being replaced, then swapped in with a dynamic overwrite.
+    the table being replaced, then swapped in with a dynamic overwrite.  With
+    a ``schema`` an empty content replaces nothing.
     """
     content.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    staged = reader.parquet(staging_path)
+    columns = [c for c in staged.columns if c != partition_col] + [partition_col]
     (
-        staged.write.mode("overwrite")
+        staged.select(*columns).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_path)

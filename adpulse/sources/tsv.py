@@ -81,15 +81,23 @@ def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] = STATS_FACE
 
     On error every parsed column is NULL.
     """
+    # Each step is its own projection so that a field's text is computed once
+    # and the generated code of one step stays small.
     fields = lines.select(*keep, split_fields(F.col(line_col)).alias("_f"))
-    texts = [field_value(F.get(F.col("_f"), i)) for i in range(len(layout))]
-    typed = [_typed(t, kind) for t, (_, kind) in zip(texts, layout)]
-    count_ok = F.size("_f") == F.lit(len(layout))
+    unquoted = fields.select(*keep, F.size("_f").alias("_n"), F.transform("_f", field_value).alias("_t"))
+    texts = unquoted.select(*keep, "_n", *[F.get(F.col("_t"), i).alias(f"_t{i}") for i in range(len(layout))])
+    typed = [_typed(F.col(f"_t{i}"), kind) for i, (_, kind) in enumerate(layout)]
+    values = texts.select(
+        *keep,
+        "_n",
+        *[v.alias(name) for (v, _), (name, _) in zip(typed, layout)],
+        *[ok.alias(f"_ok{i}") for i, (_, ok) in enumerate(typed)],
+    )
     values_ok = F.lit(True)
-    for _, ok in typed:
-        values_ok = values_ok & ok
-    error = F.when(~count_ok, F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
-    with_error = fields.select(*keep, *[v.alias(name) for (v, _), (name, _) in zip(typed, layout)], error.alias("error"))
+    for i in range(len(layout)):
+        values_ok = values_ok & F.col(f"_ok{i}")
+    error = F.when(F.col("_n") != F.lit(len(layout)), F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
+    with_error = values.select(*keep, *[name for name, _ in layout], error.alias("error"))
     return with_error.select(
         *keep,
         *[F.when(F.col("error").isNull(), F.col(name)).alias(name) for name, _ in layout],
