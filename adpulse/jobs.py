@@ -269,3 +269,9 @@ def facebook_redelivery_changes(spark, tables_dir):
 
 def tsv_parse_stage_lines(spark, tables_dir):
     return tsv_jobs.parse_stage_lines(read_table(spark, tables_dir, TSV_STAGE_LINES))
+
+
+def tsv_export_roundtrip(spark, tables_dir, out_dir=None):
+    """stats_facebook written as headerless TSV staging files (under ``out_dir``) and read back typed."""
+    path = out_dir or scratch_dir(spark, "tsv_export")
+    return tsv_jobs.tsv_roundtrip(spark, read_table(spark, tables_dir, STATS_FACEBOOK), path)
