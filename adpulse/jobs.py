@@ -275,3 +275,13 @@ def tsv_export_roundtrip(spark, tables_dir, out_dir=None):
     """stats_facebook written as headerless TSV staging files (under ``out_dir``) and read back typed."""
     path = out_dir or scratch_dir(spark, "tsv_export")
     return tsv_jobs.tsv_roundtrip(spark, read_table(spark, tables_dir, STATS_FACEBOOK), path)
+
+
+def daily_report_email(spark, tables_dir, day=DAILY_REPORT_DAY, matured_day=MATURED_REPORT_DAY,
+                       adset_day=ADSET_REPORT_DAY, edition=EDITION, extract_dir=None):
+    """Every section of the daily report as display lines; the funnel extract is written as its attachment."""
+    from adpulse.plans.daily_report import daily_report
+
+    return daily_report(_funnel(spark, tables_dir), _kpi(spark, tables_dir), day,
+                        extract_dir or scratch_dir(spark, "daily_report_extract"),
+                        matured_day=matured_day, adset_day=adset_day, edition=edition)
