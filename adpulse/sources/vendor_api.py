@@ -26,9 +26,12 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import os
+import shutil
+import tempfile
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -168,8 +171,23 @@ class VendorReportDataSource(DataSource):
         return VendorReportReader(self.options)
 
 
+def _ship_code(spark: SparkSession) -> None:
+    """Make this package importable by local Python workers (cluster executors install it instead)."""
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or getattr(sc, "_adpulse_code_shipped", False):
+        return
+    package_dir = Path(__file__).resolve().parent.parent
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="adpulse-code-"), "adpulse"), "zip",
+        root_dir=package_dir.parent, base_dir=package_dir.name,
+    )
+    sc.addPyFile(archive)
+    sc._adpulse_code_shipped = True
+
+
 def fetch_reports(spark: SparkSession, requests: list[tuple[str, str, _dt.date]], **options: str) -> DataFrame:
     """Fetch the daily report of every (network, account, report_date) request, one partition each."""
+    _ship_code(spark)
     spark.dataSource.register(VendorReportDataSource)
     payload = json.dumps([[n, a, _dt.date.isoformat(d) if isinstance(d, _dt.date) else str(d)] for n, a, d in requests])
     reader = spark.read.format(SOURCE_NAME).option("requests", payload)
