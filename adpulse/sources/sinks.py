@@ -16,6 +16,7 @@ does not depend on who configured the session:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TSV_OPTIONS = {
@@ -56,9 +57,24 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
     )
 
 
+FILES_PER_PARTITION = 8
+
+
+def by_partition(df: DataFrame, partition_col: str = "date", files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
+    """Distribute rows so that each value of ``partition_col`` is written by at most ``files_per_partition`` tasks.
+
+    Without this every task writes a file into every partition it holds rows
+    of (tasks x dates small files).  The salt is a hash of the row, so a
+    retried task sends every row to the same place, and one large date is
+    still spread over several tasks instead of one.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
+    return df.repartition(F.col(partition_col), salt)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Create or replace a whole Parquet table partitioned by ``partition_col``."""
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    by_partition(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
 def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str, staging_path: str,
@@ -70,7 +86,7 @@ def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str,
     the table being replaced, then swapped in with a dynamic overwrite.  With
     a ``schema`` an empty content replaces nothing.
     """
-    content.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    by_partition(content, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     staged = reader.parquet(staging_path)
     columns = [c for c in staged.columns if c != partition_col] + [partition_col]

@@ -153,7 +153,8 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
             )
         landed = read_table(s, landing, PAYLOAD_SCHEMA).where(F.col("report_date").isin(dates))
         start = read_table(s, baseline, table_schema).where(F.col("date").isin(dates))
-        plan = plan_loads(landed, start, network, min(dates), max(dates), rebuild_delivered=True)
+        plan = plan_loads(landed, start, network, min(dates), max(dates), rebuild_delivered=True,
+                          assessment_path=f"{staging}/assessment")
         merge_by_key(s, plan.quarantine, quarantine, QUARANTINE_SCHEMA,
                      ["network", "account", "report_date", "fetched_at"], f"{staging}/quarantine", "report_date")
         merge_by_key(s, plan.status, status, LOAD_STATUS_SCHEMA, ["date"], f"{staging}/status")
