@@ -285,3 +285,7 @@ def daily_report_email(spark, tables_dir, day=DAILY_REPORT_DAY, matured_day=MATU
     return daily_report(_funnel(spark, tables_dir), _kpi(spark, tables_dir), day,
                         extract_dir or scratch_dir(spark, "daily_report_extract"),
                         matured_day=matured_day, adset_day=adset_day, edition=edition)
+
+
+def payload_quarantine(spark, tables_dir):
+    return payload_reports.payload_quarantine(_payloads(spark, tables_dir))

@@ -250,3 +250,20 @@ def facebook_redelivery_changes(payloads: DataFrame) -> DataFrame:
         F.col("last_spend").cast("decimal(38,4)").alias("last_spend"),
         (F.col("last_spend") - F.col("first_spend")).cast("decimal(38,4)").alias("change"),
     )
+
+
+def payload_quarantine(payloads: DataFrame) -> DataFrame:
+    """Every fetch a loader would set aside, across networks, with its pages and the reason.
+
+    Reasons, first match wins: 'malformed' (a page is not JSON),
+    'no_records_key', 'conflicting_pages' (copies of a page differ),
+    'bad_number', 'wrong_date' (a facebook record of another day) and 'empty'.
+    """
+    from adpulse.operators.fetches import PAGE_RULES
+
+    out = None
+    for network in PAGE_RULES:
+        fetches, _ = assess_fetches(payloads, network)
+        bad = fetches.where(~F.col("good")).select(*FETCH_KEYS, "pages", "reason")
+        out = bad if out is None else out.unionByName(bad)
+    return out
