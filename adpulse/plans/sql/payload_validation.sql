@@ -20,7 +20,7 @@ WITH pg AS (
          arg_min(n, delivery_id) AS records
   FROM counted GROUP BY ALL
 ), per_fetch AS (
-  SELECT network, account, report_date, fetched_at, count(*) AS pages, sum(copies) - count(*) AS duplicate_pages,
+  SELECT network, account, report_date, fetched_at, count(*) AS pages, CAST(sum(copies) - count(*) AS BIGINT) AS duplicate_pages,
          max(malformed) AS malformed, max(no_key) AS no_key, sum(records) AS records
   FROM per_page GROUP BY ALL
 ), ranked AS (

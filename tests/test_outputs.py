@@ -11,7 +11,6 @@ from decimal import Decimal
 import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from adpulse import jobs
 from adpulse.plans import audits
