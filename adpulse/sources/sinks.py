@@ -11,10 +11,16 @@ does not depend on who configured the session:
   content first and then swaps only those date partitions with a dynamic
   partition overwrite, so a failure before the swap leaves the table as it was
   and other dates are never touched.
+
+Writers that are handed an output folder never replace what is already there
+(a second write to the same folder fails); staging always goes to a new
+folder made for that write.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,9 +37,14 @@ TSV_OPTIONS = {
 }
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headerless TSV files in the DataFrame's column order."""
-    df.write.mode(mode).options(**TSV_OPTIONS).csv(path)
+def fresh_folder(root: str) -> str:
+    """A new folder name under ``root`` for one write."""
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def write_tsv(df: DataFrame, path: str) -> None:
+    """Headerless TSV files in the DataFrame's column order, into a new folder."""
+    df.write.mode("errorifexists").options(**TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -44,9 +55,9 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
-    """A CSV dataset with a header row, UTF-8, quotes doubled inside quoted fields."""
+    """A CSV dataset with a header row, UTF-8, quotes doubled inside quoted fields, into a new folder."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -73,20 +84,21 @@ def by_partition(df: DataFrame, partition_col: str = "date", files_per_partition
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Create or replace a whole Parquet table partitioned by ``partition_col``."""
-    by_partition(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    """Create a new Parquet table partitioned by ``partition_col``."""
+    by_partition(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
 
 
-def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str, staging_path: str,
+def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str, staging_root: str,
                        partition_col: str = "date", schema: StructType | None = None) -> None:
     """Replace exactly the partitions present in ``content`` with its rows.
 
     ``content`` must hold the complete new rows of every partition it touches.
-    It is written to ``staging_path`` first, which also cuts its lineage from
-    the table being replaced, then swapped in with a dynamic overwrite.  With
-    a ``schema`` an empty content replaces nothing.
+    It is written to a new folder under ``staging_root`` first, which also cuts
+    its lineage from the table being replaced, then swapped in with a dynamic
+    overwrite.  With a ``schema`` an empty content replaces nothing.
     """
-    by_partition(content, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    staging_path = fresh_folder(staging_root)
+    by_partition(content, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     staged = reader.parquet(staging_path)
     columns = [c for c in staged.columns if c != partition_col] + [partition_col]

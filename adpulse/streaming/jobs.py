@@ -23,6 +23,8 @@ idempotent, so a restart neither loses nor re-applies rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,8 +150,8 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
         if fresh:
             before = read_table(s, table_path, table_schema).where(F.col("date").isin(fresh))
             replace_partitions(s, before, baseline, f"{staging}/baseline", schema=table_schema)
-            s.createDataFrame([(d,) for d in fresh], DATES_SCHEMA).write.mode("overwrite").parquet(
-                f"{baseline_dates}/batch={batch_id}"
+            s.createDataFrame([(d,) for d in fresh], DATES_SCHEMA).write.parquet(
+                f"{baseline_dates}/batch={batch_id}-{uuid.uuid4().hex}"
             )
         landed = read_table(s, landing, PAYLOAD_SCHEMA).where(F.col("report_date").isin(dates))
         start = read_table(s, baseline, table_schema).where(F.col("date").isin(dates))

@@ -1,4 +1,7 @@
-"""Loads replace only what they should, fail safely, rerun idempotently, and streams equal batches."""
+"""Loads replace only what they should, fail safely, rerun idempotently, and streams equal batches.
+
+The small landed pages, including the truncated and empty bodies, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Report order, edge cases on small funnels, backfills and plan shape."""
+"""Report order, edge cases on small funnels, backfills and plan shape.
+
+The small funnel and KPI rows, including the badly formatted install counts, are made up for the tests.
+"""
 
 from __future__ import annotations
 
