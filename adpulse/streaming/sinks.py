@@ -63,10 +63,10 @@ def merge_by_key(
         .join(u.select(*keys).alias("u"), same_key, "left_anti")
     )
     content = kept.select(*[f.name for f in schema.fields]).unionByName(updates)
-    replace_partitions(spark, content, table_path, staging_path, partition_col, schema=schema)
+    replace_partitions(spark, content, table_path, staging_path, partition_col, schema=schema, salt_columns=list(keys))
 
 
-def run_until_drained(writer_stream, checkpoint_path: str, batch_fn, max_files_per_trigger: int | None = None):
+def run_until_drained(writer_stream, checkpoint_path: str, batch_fn):
     """Run a streaming DataFrame through ``batch_fn`` until all available input is processed."""
     query = (
         writer_stream.writeStream.foreachBatch(batch_fn)
