@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adpulse.functions import (
@@ -47,3 +49,20 @@ def test_formatted_vendor_numbers(spark):
 def test_ratio_is_null_on_zero(spark):
     df = spark.createDataFrame([(1.0, 0), (3.0, 2), (1.0, None)], "a double, b bigint")
     assert [r[0] for r in df.select(ratio("a", "b")).collect()] == [None, 1.5, None]
+
+
+def _python_lenient(text):
+    import math
+    import re
+
+    if text is None or not re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", text):
+        return None
+    value = float(text.strip())
+    return value if math.isfinite(value) else None
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("0123456789.+-eE ,naNif\t")), max_size=7) | st.none(),
+                min_size=1, max_size=20))
+def test_lenient_number_matches_reference(spark, values):
+    assert _one(spark, values, lenient_number) == [_python_lenient(v) for v in values]

@@ -9,6 +9,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adpulse import jobs
@@ -175,3 +177,20 @@ def test_date_filter_reaches_scan_and_no_python(spark, sf001):
     for name in ("matured_cohort", "best_adsets", "kpi_by_granularity", "spend_movers_backfill"):
         p = _plan(getattr(jobs, name)(spark, sf001))
         assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]),
+                          st.integers(min_value=-500, max_value=5000),
+                          st.sampled_from(["1", "2.0", " 3 ", "n/a", "", None, "1,000"])),
+                min_size=1, max_size=12))
+def test_overview_total_is_sum_of_networks(spark, rows):
+    df = funnel(spark, [(D, n, "c", "s", Decimal(cents) / 100, inst) for n, cents, inst in rows])
+    out = fr.network_overview(df, D).collect()
+    networks = [r for r in out if r.network != "Total"]
+    if not networks:
+        assert out == []
+        return
+    total = out[-1]
+    assert total.network == "Total"
+    assert total.spend == sum(r.spend for r in networks) and total.installs == sum(r.installs for r in networks)
