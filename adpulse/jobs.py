@@ -3,8 +3,8 @@
 Each function takes a Spark session and the directory holding the warehouse
 tables (``<dir>/<table>.parquet``), reads what it needs and returns the
 report as a lazy DataFrame.  Run dates, factors and thresholds are keyword
-arguments; the defaults below are the run dates of the sample history that
-ships with the project's checks (January to March 2024):
+arguments; the defaults below are run dates inside the sample history the
+tables cover (January to March 2024):
 
 * a run day inside the history with messy install text (2024-02-13) for the
   daily network reports, which read numbers leniently;

@@ -22,7 +22,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TSV_OPTIONS = {
@@ -68,21 +67,16 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
     )
 
 
-FILES_PER_PARTITION = 8
-
-
-def by_partition(df: DataFrame, partition_col: str = "date", files_per_partition: int = FILES_PER_PARTITION,
-                 salt_columns: list[str] | None = None) -> DataFrame:
-    """Distribute rows so that each value of ``partition_col`` is written by at most ``files_per_partition`` tasks.
+def by_partition(df: DataFrame, partition_col: str = "date") -> DataFrame:
+    """Group rows by ``partition_col`` before a partitioned write, with adaptive sizing.
 
     Without this every task writes a file into every partition it holds rows
-    of (tasks x dates small files).  The salt is a hash of the row, so a
-    retried task sends every row to the same place, and one large date is
-    still spread over several tasks instead of one.  ``salt_columns`` (default:
-    all) lets a caller hash a key instead of wide text such as report bodies.
+    of (tasks x dates small files).  The rebalance hint hash-partitions by the
+    column and lets adaptive execution merge small partitions and split a
+    large one into pieces of the advisory size, so a small date becomes one
+    file and a very large date is still written by several tasks.
     """
-    salt = F.pmod(F.xxhash64(*(salt_columns or df.columns)), F.lit(files_per_partition))
-    return df.repartition(F.col(partition_col), salt)
+    return df.hint("rebalance", partition_col)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
@@ -91,8 +85,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") ->
 
 
 def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str, staging_root: str,
-                       partition_col: str = "date", schema: StructType | None = None,
-                       salt_columns: list[str] | None = None) -> None:
+                       partition_col: str = "date", schema: StructType | None = None) -> None:
     """Replace exactly the partitions present in ``content`` with its rows.
 
     ``content`` must hold the complete new rows of every partition it touches.
@@ -101,9 +94,7 @@ def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str,
     overwrite.  With a ``schema`` an empty content replaces nothing.
     """
     staging_path = fresh_folder(staging_root)
-    by_partition(content, partition_col, salt_columns=salt_columns).write.mode("errorifexists").partitionBy(
-        partition_col
-    ).parquet(staging_path)
+    by_partition(content, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staging_path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     staged = reader.parquet(staging_path)
     columns = [c for c in staged.columns if c != partition_col] + [partition_col]

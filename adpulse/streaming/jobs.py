@@ -17,8 +17,10 @@
   rows.
 
 All jobs run with ``trigger(availableNow=True)`` over everything available
-and keep their progress in ``checkpoint_path``; every sink write is
-idempotent, so a restart neither loses nor re-applies rows.
+and keep their progress in ``checkpoint_path``; every table write is
+idempotent, so a restart neither loses nor re-applies rows.  Quarantine and
+load-status outputs are append-only logs tagged with the micro-batch id; a
+replayed micro-batch may log the same entry twice, never a different one.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from adpulse.plans import kpi
 from adpulse.plans.loads import STATS_TABLE, plan_loads
 from adpulse.plans.payload_reports import page_checks
 from adpulse.schemas import PAYLOAD_SCHEMA, STATS_SCHEMAS, schema
-from adpulse.sources.sinks import replace_partitions
+from adpulse.sources.sinks import append_rows, replace_partitions
 from adpulse.streaming.sinks import ensure_table, merge_by_key, read_table, run_until_drained
 
 FUNNEL_TOTALS_SCHEMA = schema("date date, network string, rows bigint, spend decimal(28,2), installs double")
@@ -45,10 +47,6 @@ PAGE_STATUS_SCHEMA = schema(
     "delivery_id bigint, network string, account string, report_date date, page int, "
     "fetched_at timestamp_ntz, status string, records bigint"
 )
-QUARANTINE_SCHEMA = schema(
-    "network string, account string, report_date date, fetched_at timestamp_ntz, reason string"
-)
-LOAD_STATUS_SCHEMA = schema("date date, status string, loaded_accounts bigint, reason string")
 DATES_SCHEMA = schema("date date")
 
 
@@ -107,15 +105,13 @@ def stream_payload_validation(spark: SparkSession, source_path: str, result_path
                               checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Judge every landed page as it arrives; non-'ok' pages also go to the quarantine table."""
     ensure_table(spark, result_path, PAGE_STATUS_SCHEMA, "report_date")
-    ensure_table(spark, quarantine_path, PAGE_STATUS_SCHEMA, "report_date")
     checked = page_checks(_source(spark, source_path, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         staging = f"{checkpoint_path}.staging/{batch_id}"
         merge_by_key(s, batch, result_path, PAGE_STATUS_SCHEMA, ["delivery_id"], f"{staging}/result", "report_date")
-        merge_by_key(s, batch.where(F.col("status") != "ok"), quarantine_path, PAGE_STATUS_SCHEMA,
-                     ["delivery_id"], f"{staging}/quarantine", "report_date")
+        append_rows(batch.where(F.col("status") != "ok").withColumn("batch_id", F.lit(batch_id)), quarantine_path)
 
     run_until_drained(checked, checkpoint_path, merge)
     return read_table(spark, result_path, PAGE_STATUS_SCHEMA)
@@ -133,9 +129,7 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
     ensure_table(spark, landing, PAYLOAD_SCHEMA, "report_date")
     ensure_table(spark, baseline, table_schema)
     ensure_table(spark, baseline_dates, DATES_SCHEMA, None)
-    ensure_table(spark, quarantine, QUARANTINE_SCHEMA, "report_date")
-    ensure_table(spark, status, LOAD_STATUS_SCHEMA)
-    pages = _source(spark, source_path, max_files_per_trigger).where(F.col("network") == F.lit(network))
+    pages =_source(spark, source_path, max_files_per_trigger).where(F.col("network") == F.lit(network))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -157,9 +151,8 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
         start = read_table(s, baseline, table_schema).where(F.col("date").isin(dates))
         plan = plan_loads(landed, start, network, min(dates), max(dates), rebuild_delivered=True,
                           assessment_path=f"{staging}/assessment")
-        merge_by_key(s, plan.quarantine, quarantine, QUARANTINE_SCHEMA,
-                     ["network", "account", "report_date", "fetched_at"], f"{staging}/quarantine", "report_date")
-        merge_by_key(s, plan.status, status, LOAD_STATUS_SCHEMA, ["date"], f"{staging}/status")
+        append_rows(plan.quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine)
+        append_rows(plan.status.withColumn("batch_id", F.lit(batch_id)), status)
         replace_partitions(s, plan.content, table_path, f"{staging}/table", schema=table_schema)
 
     run_until_drained(pages, checkpoint_path, load)

@@ -64,5 +64,5 @@ def _python_lenient(text):
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("0123456789.+-eE ,naNif\t")), max_size=7) | st.none(),
                 min_size=1, max_size=20))
-def test_lenient_number_matches_reference(spark, values):
+def test_lenient_number_matches_python_parsing(spark, values):
     assert _one(spark, values, lenient_number) == [_python_lenient(v) for v in values]
