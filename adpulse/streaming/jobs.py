@@ -8,8 +8,8 @@
 * Page validation: stateless; each landed page is judged alone and merged by
   ``delivery_id`` into the result table, non-'ok' pages also into a
   quarantine table.
-* Loaders: each micro-batch lands its pages in a landing table (merged by
-  ``delivery_id``), then recomputes the load of every report date it touched
+* Loaders: each micro-batch appends its pages to a landing table (read back
+  once per ``delivery_id``), then recomputes the load of every report date it touched
   from *all* pages landed so far for those dates, starting from the rows the
   date had before its first load (kept in a baseline table).  So the newest
   good fetch wins whatever the arrival order, an older fetch arriving later
@@ -134,7 +134,9 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
     def load(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         staging = f"{checkpoint_path}.staging/{batch_id}"
-        merge_by_key(s, batch, landing, PAYLOAD_SCHEMA, ["delivery_id"], f"{staging}/landing", "report_date")
+        # Landed pages are only appended; a replayed micro-batch can append identical copies,
+        # which are dropped by delivery_id when read.
+        append_rows(batch.select(*[f.name for f in PAYLOAD_SCHEMA.fields]), landing, "report_date")
         # The dates of one micro-batch are few (calendar days), so they are fetched to prune reads.
         dates = [r[0] for r in batch.select("report_date").distinct().collect()]
         if not dates:
@@ -147,7 +149,9 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
             s.createDataFrame([(d,) for d in fresh], DATES_SCHEMA).write.parquet(
                 f"{baseline_dates}/batch={batch_id}-{uuid.uuid4().hex}"
             )
-        landed = read_table(s, landing, PAYLOAD_SCHEMA).where(F.col("report_date").isin(dates))
+        landed = (
+            read_table(s, landing, PAYLOAD_SCHEMA).where(F.col("report_date").isin(dates)).dropDuplicates(["delivery_id"])
+        )
         start = read_table(s, baseline, table_schema).where(F.col("date").isin(dates))
         plan = plan_loads(landed, start, network, min(dates), max(dates), rebuild_delivered=True,
                           assessment_path=f"{staging}/assessment")

@@ -97,6 +97,10 @@ def test_stream_in_any_order_equals_backfill(spark, sf001, scratch, network, tab
     stream_load_payloads(spark, network, f"{scratch}/source", f"{scratch}/stream", f"{scratch}/ckpt",
                          f"{scratch}/work", max_files_per_trigger=1)
     assert table_rows(spark, f"{scratch}/stream", schema) == before
+    # Replaying the whole stream from scratch (new checkpoint, same tables) gives the same table.
+    stream_load_payloads(spark, network, f"{scratch}/source", f"{scratch}/stream", f"{scratch}/ckpt_again",
+                         f"{scratch}/work", max_files_per_trigger=2)
+    assert table_rows(spark, f"{scratch}/stream", schema) == before
 
 
 def test_running_totals_with_late_rows_equal_batch(spark, sf001, scratch):
