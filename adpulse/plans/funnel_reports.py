@@ -121,7 +121,7 @@ def _cohort_metrics(df: DataFrame, ltv_factor: float) -> DataFrame:
     cpi = ratio("spend", "installs")
     ultv = ratio(F.col("total_predicted_value") * F.lit(ltv_factor), "installs")
     return df.select(
-        *[c for c in df.columns],
+        *df.columns,
         cpi.alias("cpi"),
         ultv.alias("ultv"),
         (ultv - cpi).alias("roas"),
