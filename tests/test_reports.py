@@ -194,3 +194,20 @@ def test_overview_total_is_sum_of_networks(spark, rows):
     total = out[-1]
     assert total.network == "Total"
     assert total.spend == sum(r.spend for r in networks) and total.installs == sum(r.installs for r in networks)
+
+
+def test_ranked_backfill_limits_each_partition_before_the_shuffle(spark, sf001):
+    df = jobs.best_adsets_backfill(spark, sf001)
+    df.collect()
+    assert "WindowGroupLimit" in _plan(df) and "Partial" in _plan(df)
+
+
+def test_partitioned_writes_keep_few_files_per_date(spark, sf001, scratch):
+    import os
+
+    from adpulse.sources.sinks import write_partitioned
+
+    write_partitioned(spark.read.parquet(f"{sf001}/stats_facebook.parquet"), f"{scratch}/t")
+    dates = [d for d in os.listdir(f"{scratch}/t") if d.startswith("date=")]
+    files = [len([f for f in os.listdir(f"{scratch}/t/{d}") if f.endswith(".parquet")]) for d in dates]
+    assert len(dates) > 30 and max(files) <= 2
