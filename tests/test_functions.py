@@ -66,3 +66,12 @@ def _python_lenient(text):
                 min_size=1, max_size=20))
 def test_lenient_number_matches_python_parsing(spark, values):
     assert _one(spark, values, lenient_number) == [_python_lenient(v) for v in values]
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from adpulse.__main__ import main
+
+    out = str(tmp_path / "overview")
+    assert main(["network_overview", sf0001, "day=2024-02-13", "--out", out]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert rows and any(r.network == "Total" for r in rows)
