@@ -177,3 +177,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def _label(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(components(links), "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """`docs` with one document of each group of near duplicates, the one with the smallest doc_id."""
+    gone = near_duplicates(docs, **options).where("NOT kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adpulse.llm import curriculum, language, line_quality, minmax_dedup, order_minhash, token_files, toxicity, warc, word_table
+from adpulse.llm import curriculum, language, line_edits, line_quality, minmax_dedup, order_minhash, token_files, toxicity, warc, word_table
 from adpulse.session import scratch_dir
 from adpulse.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = curriculum.mix(read_table(spark, tables_dir, "documents"))
     position = F.get("copies", F.lit(0))["position"]
     return plan.select("doc_id", "size", "source_size", "target", "taken", position.alias("position")).orderBy(F.asc_nulls_last("position"), "doc_id")
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longer line of the documents with the earlier lines it repeats, up to two edits."""
+    return line_edits.repeated_lines(read_table(spark, tables_dir, "documents")).drop("row_key")
