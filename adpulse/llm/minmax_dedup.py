@@ -29,14 +29,14 @@ from adpulse.llm.wordbpe import _power
 BAND_VALUES = 6
 BANDS = 32
 ROUNDS = 2
-#: Of 192 sketch bits, documents with a similarity of 0.8 differ in 19 on average; 50 is over seven deviations away.
-MAX_BITS_APART = 50
+SKETCH_LONGS = 8
 
 _PERMUTATIONS = BAND_VALUES * BANDS // 2
 _FACTORS = (scramble(np.arange(1, _PERMUTATIONS + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (scramble(np.arange(1001, _PERMUTATIONS + 1001)) >> np.uint64(32)).astype(np.uint32)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
+_SKETCH = [f"s{i}" for i in range(SKETCH_LONGS)]
 _GAP = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -69,8 +69,13 @@ def shingle_sets(block: Block, width: int) -> list[np.ndarray]:
 
 
 def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys (sets x bands) and sketch bits (sets x 3 integers) of non-empty sets."""
-    values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+    """Band keys (sets x bands) and sketch bits (sets x 8 integers) of non-empty sets.
+
+    Every shingle turns one bit of the sketch over, so two sketches differ in no
+    more bits than there are shingles in only one of the sets.
+    """
+    shingles = np.concatenate(sets)
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
     starts = np.append(0, np.cumsum([len(s) for s in sets[:-1]])).astype(np.int64)
     signature = np.empty((2, _PERMUTATIONS, len(sets)), dtype=np.uint64)
     for i, (factor, offset) in enumerate(zip(_FACTORS, _OFFSETS)):
@@ -79,7 +84,9 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         permuted *= np.uint32(0x2C1B3C6D)
         signature[0, i] = np.minimum.reduceat(permuted, starts)
         signature[1, i] = np.maximum.reduceat(permuted, starts)
-    bits = np.packbits((scramble(signature) & np.uint64(1)).astype(bool).reshape(2 * _PERMUTATIONS, -1).T, axis=1)
+    size = 64 * SKETCH_LONGS
+    own = np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * size + (shingles % np.uint64(size)).astype(np.int64)
+    bits = np.packbits(np.bincount(own, minlength=len(sets) * size).reshape(len(sets), size) & 1, axis=1)
     keys = np.zeros((BANDS, len(sets)), dtype=np.uint64)
     for i in range(BAND_VALUES):
         keys = scramble(keys + signature.reshape(BANDS, BAND_VALUES, -1)[:, i] + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None])
@@ -92,7 +99,7 @@ def _describe(width: int):
             for block in blocks(batch["text"]):
                 sets = shingle_sets(block, width)
                 full = [i for i, s in enumerate(sets) if len(s)]
-                keys, sketch = [None] * len(sets), np.zeros((len(sets), 3), dtype=np.int64)
+                keys, sketch = [None] * len(sets), np.zeros((len(sets), SKETCH_LONGS), dtype=np.int64)
                 if full:
                     own, sketch[full] = _signatures([sets[i] for i in full])
                     for i, k in zip(full, own):
@@ -101,7 +108,7 @@ def _describe(width: int):
                     [batch["doc_id"].take(pa.array(block.rows)), np.array([len(s) for s in sets], dtype=np.int64),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                      pa.array(keys, pa.list_(pa.int64())), *sketch.T.copy()],
-                    ["id", "n", "same", "keys", "s0", "s1", "s2"])
+                    ["id", "n", "same", "keys", *_SKETCH])
     return describe
 
 
@@ -116,7 +123,7 @@ def _gather(width: int):
 
 def _apart(a: str, b: str) -> Column:
     """How many sketch bits differ."""
-    return reduce(add, [F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(3)])
+    return reduce(add, [F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(SKETCH_LONGS)])
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -129,14 +136,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component_id.  Rows that repeat an id share its component.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = stored(docs.mapInArrow(_describe(width), "id long, n long, same binary, keys array<long>, s0 long, s1 long, s2 long"), "sketches")
+    sketched = stored(docs.mapInArrow(_describe(width), "id long, n long, same binary, keys array<long>, " + ", ".join(f"{c} long" for c in _SKETCH)), "sketches")
     usable = sketched.where("n > 0 AND id IS NOT NULL")
     first = stored(usable.groupBy("same").agg(F.min("id").alias("node")), "equal-sets")
     nodes = usable.join(first.select(F.col("node").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id", "same"])
 
     rows = nodes.select("id", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    members = stored(rows.join(shared, "key").join(nodes.select("id", "n", "s0", "s1", "s2"), "id"), "band-members")
+    members = stored(rows.join(shared, "key").join(nodes.select("id", "n", *_SKETCH), "id"), "band-members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_gather(width), "id long, shingles array<long>"), "shingle-sets")
 
@@ -146,8 +153,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return pairs.select("a", "b").join(a, "a").join(b, "b").where(
             100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
 
-    close = (_apart("", "o") <= MAX_BITS_APART) & (100 * F.least("n", "on") >= percent * F.greatest("n", "on"))
-    info = ["id", "label", "n", "s0", "s1", "s2"]
+    # Both hold for every pair that shares enough: few shingles in one set only, and similar sizes.
+    close = ((100 + percent) * _apart("", "o") <= (100 - percent) * (F.col("n") + F.col("on"))) & (100 * F.least("n", "on") >= percent * F.greatest("n", "on"))
+    info = ["id", "label", "n", *_SKETCH]
     links, labelled = None, members.withColumn("label", F.col("id"))
     for turn in range(ROUNDS):
         chance = F.xxhash64("id", "key", F.lit(turn))
