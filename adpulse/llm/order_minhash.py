@@ -107,7 +107,8 @@ def splice_with_next(docs: DataFrame) -> DataFrame:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     ids = docs.select(place.alias("place"))
-    bounds = sorted(set(ids.agg(F.percentile_approx("place", [i / n for i in range(1, n)], 100 * n)).first()[0] or []))
+    # Several ranges per task even out how many a task gets.
+    bounds = sorted(set(ids.agg(F.percentile_approx("place", [i / (4 * n) for i in range(1, 4 * n)], 400 * n)).first()[0] or []))
     # Ranges count from the highest ids down.
     rank = F.lit(len(bounds)) - F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < place)) if bounds else F.lit(0)
     heads = {r.range: r.head for r in docs.select(rank.alias("range"), place.alias("place")).groupBy("range").agg(F.max("place").alias("head")).collect()}

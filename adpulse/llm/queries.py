@@ -53,7 +53,8 @@ def token_file_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """Writes every document's token ids to compressed files and returns what they hold, by document."""
     path = scratch_dir(spark, "token-files")
     docs = read_table(spark, tables_dir, "documents")
-    token_files.write_token_files(token_files.tokenize(docs, _tokenizer(tokenizer_dir), end_id), path)
+    # The vocabulary has fewer than 65,536 ids.
+    token_files.write_token_files(token_files.tokenize(docs, _tokenizer(tokenizer_dir), end_id, id_bytes=2), path, id_bytes=2)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -104,27 +104,30 @@ def unpack(data: bytes, checkpoints: np.ndarray, n: int, table: np.ndarray) -> n
     return out.T.reshape(-1)[:n]
 
 
-def tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """doc_id and ids (binary, unsigned 32-bit) of every row of `docs` (doc_id, text), `end_id` after each; null texts as empty."""
+def tokenize(docs: DataFrame, definition: str, end_id: int, id_bytes: int = 4) -> DataFrame:
+    """doc_id and ids (binary, unsigned integers of `id_bytes`) of every row of `docs` (doc_id, text), `end_id` after each; null texts as empty."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(shared.value)
-        end = np.uint32(end_id).tobytes()
+        kept, size = np.dtype(f"<u{id_bytes}"), id_bytes
+        end = kept.type(end_id).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 2_000):
                 part = batch.slice(at, 2_000)
                 ids, limits = tokenizer.encode(part["text"].to_pylist())
-                data = ids.tobytes()
-                rows = [data[4 * a:4 * b] + end for a, b in zip(limits[:-1].tolist(), limits[1:].tolist())]
+                if len(ids) and int(ids.max()) > np.iinfo(kept).max:
+                    raise ValueError(f"an id needs more than {id_bytes} bytes")
+                data = ids.astype(kept).tobytes()
+                rows = [data[size * a:size * b] + end for a, b in zip(limits[:-1].tolist(), limits[1:].tolist())]
                 yield pa.record_batch([part["doc_id"], pa.array(rows, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Writes `tokens` (doc_id, ids) to the folder `path`, which must not exist, in ascending doc_id order.
+def write_token_files(tokens: DataFrame, path: str, id_bytes: int = 4) -> None:
+    """Writes `tokens` (doc_id, ids as unsigned integers of `id_bytes`) to the folder `path`, which must not exist, in ascending doc_id order.
 
     Null doc_ids come first; rows with equal doc_ids follow each other in the
     order of their ids.
@@ -138,7 +141,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            own = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype=np.uint32))
+            own = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype=f"<u{id_bytes}"))
             total = np.pad(total, (0, max(0, len(own) - len(total))))
             total[: len(own)] += own
         seen = np.flatnonzero(total)
@@ -158,8 +161,8 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         owners, held, begin, n_held = [], [], 0, 0
 
         def block() -> pa.RecordBatch:
-            n = np.fromiter((len(v) // 4 for v in held), dtype=np.int32, count=len(held))
-            bits, marks = pack(np.frombuffer(b"".join(held), dtype=np.uint32), codes, lengths)
+            n = np.fromiter((len(v) // id_bytes for v in held), dtype=np.int32, count=len(held))
+            bits, marks = pack(np.frombuffer(b"".join(held), dtype=f"<u{id_bytes}"), codes, lengths)
             marks = marks.astype(np.int64)
             return pa.record_batch(
                 [pa.array([part], pa.int32()), pa.array([begin]), pa.array([n_held]), pa.array([owners], pa.list_(doc_type)), pa.array([n]),
@@ -169,7 +172,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
                 owners.append(doc_id)
                 held.append(ids)
-                n_held += len(ids) // 4
+                n_held += len(ids) // id_bytes
                 if n_held >= BLOCK_IDS:
                     yield block()
                     begin += n_held

@@ -74,7 +74,7 @@ def encode_texts(docs: DataFrame, definition: str, parts: int = 512) -> DataFram
                     if word not in table:
                         table[word] = tokenizer.encode_word(word)
                 ids = [table[word] for word in words]
-                ids_of_rows.append(np.concatenate(ids).tobytes())
+                ids_of_rows.append(b"".join(ids))
                 lengths_of_rows.append(np.fromiter(map(len, ids), dtype=np.int32).tobytes())
             yield pa.record_batch([batch["block"], batch["part"], pa.array(ids_of_rows, pa.binary()), pa.array(lengths_of_rows, pa.binary())],
                                   ["block", "part", "ids", "lengths"])
@@ -86,9 +86,9 @@ def encode_texts(docs: DataFrame, definition: str, parts: int = 512) -> DataFram
 
     def put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("part")
-        flat = np.frombuffer(b"".join(words["ids"].to_pylist()), dtype=np.uint32)
-        ends = np.cumsum(np.frombuffer(b"".join(words["lengths"].to_pylist()), dtype=np.int32))
-        ids = np.split(flat, ends[:-1]) if len(ends) else []
+        flat = b"".join(words["ids"].to_pylist())
+        ends = np.cumsum(np.frombuffer(b"".join(words["lengths"].to_pylist()), dtype=np.int32), dtype=np.int64).tolist()
+        ids = [flat[a:b] for a, b in zip([0, *ends], ends)]
         doc_ids, out = [], []
         for owners, n, packed in zip(texts["doc_ids"].to_pylist(), texts["n"].to_pylist(), texts["codes"].to_pylist()):
             codes = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(4, -1).T.copy().view(np.int32)[:, 0]

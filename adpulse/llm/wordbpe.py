@@ -10,6 +10,7 @@ what the tokenizers library gives for the whole text.
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ _CLASSES = np.array([
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 
 
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,17 +58,18 @@ class WordTokenizer:
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._as_bytes = byte_level.pre_tokenize_str
         self._latin = str.maketrans({chr(c): self._as_bytes(chr(c))[0][0] for c in range(256)})
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
 
     def pieces(self) -> pa.Array:
         """The text of every id, by id."""
         return pa.array([self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))], pa.string())
 
-    def encode_word(self, word: str) -> np.ndarray:
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a word, as unsigned 32-bit integers."""
         if word in self.special:
-            return np.array([self.special[word]], dtype=np.uint32)
+            return np.uint32(self.special[word]).tobytes()
         mapped = word.translate(self._latin) if max(word) < "Ā" else self._as_bytes(word)[0][0]
-        return np.fromiter((t.id for t in self.tokenizer.model.tokenize(mapped)), dtype=np.uint32)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(mapped)]).tobytes()
 
     def _words_of(self, text: str) -> list[str]:
         """The words of any text, by the tokenizer's own steps."""
@@ -147,10 +149,10 @@ class WordTokenizer:
         return place(ids, cut.codes, cut.offsets)
 
 
-def place(ids: list[np.ndarray], codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def place(ids: list[bytes], codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Puts the ids of distinct words where `codes` names them; gives all ids and each text's first position."""
-    lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-    flat = np.concatenate([np.empty(0, np.uint32), *ids])
+    lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
     n = lengths[codes]
     ends = np.append(0, np.cumsum(n))
     first = (np.cumsum(lengths) - lengths)[codes]
