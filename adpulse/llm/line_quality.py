@@ -8,9 +8,12 @@ no Python runs per row and no rows move between tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adpulse.llm.words import having, word_chars, words
+from adpulse.llm.words import having, occurrences, words
 
 #: Phrases of notices that sites repeat, as they stand in lower-case text.
 BOILERPLATE = [
@@ -21,19 +24,18 @@ _SENTENCE_END = r"[.!?…:;。！？।][\"'”’»)\]]*(\s|$)"
 _SYMBOLS = "#*$%&|<>"
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of a non-null text.
+def measures(text: Column, own: Column) -> dict[str, Column]:
+    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of a non-null text with the words `own`.
 
     n_dup_lines counts lines with a word that equal an earlier line.
     n_repeat_words counts the words in any window of three that occurs twice or
     more in the text; windows are told apart by 64-bit hashes.
     """
-    own = words(text)
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\f\r"))) > 0)
     return {
         "n_words": F.size(own).cast("long"),
-        "word_chars": word_chars(text).cast("long"),
-        "n_symbols": (F.char_length(text) - F.char_length(F.translate(text, _SYMBOLS, ""))).cast("long"),
+        "word_chars": F.char_length(F.array_join(own, "")).cast("long"),
+        "n_symbols": occurrences(text, _SYMBOLS).cast("long"),
         "n_dup_lines": having(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": having(own, _repeat_words).cast("long"),
     }
@@ -59,10 +61,10 @@ def _covered(windows: Column) -> Column:
 
 def line_fails(line: Column) -> Column:
     """Whether a line with words breaks a rule; lines without words pass."""
-    marks = F.char_length(line) - F.char_length(F.translate(line, _SYMBOLS + "!?=_~^", ""))
+    marks = occurrences(line, _SYMBOLS + "!?=_~^")
     n_words = F.size(F.split(F.btrim(line), " "))
-    separators = F.char_length(line) - F.char_length(F.translate(line, "|»›•·>", ""))
-    notice = F.lower(line).rlike("|".join(BOILERPLATE))
+    separators = occurrences(line, "|»›•·>")
+    notice = having(F.lower(line), lambda x: reduce(or_, [F.contains(x, F.lit(phrase)) for phrase in BOILERPLATE]))
     return (F.length(F.btrim(line)) > 0) & (
         ~line.rlike(_SENTENCE_END) | (10 * marks > 3 * n_words) & (marks > 2) | (separators >= 2) & (n_words <= 4 * separators) | notice)
 
@@ -78,10 +80,11 @@ def clean_lines(docs: DataFrame, most_lost: float = 0.5, least_words: int = 50,
     left out.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text")).withColumns(measures(F.col("text")))
+    found = docs.select("doc_id", text.alias("text"), words(text).alias("own_words"))
+    found = found.withColumns(counts := measures(F.col("text"), F.col("own_words")))
     lines = F.filter(F.split("text", "\n"), lambda x: ~line_fails(x))
     found = found.withColumn("clean_text", F.array_join(lines, "\n"))
     lost = F.when(F.length("text") > 0, 1 - (F.length("clean_text") + 1) / (F.length("text") + 1)).otherwise(0.0)
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    return found.select("doc_id", *measures(F.lit("")), failed.alias("base_failed"), (~failed & (lost <= most_lost)).alias("kept"),
+    return found.select("doc_id", *counts, failed.alias("base_failed"), (~failed & (lost <= most_lost)).alias("kept"),
                         lost.alias("lost_share"), "clean_text")

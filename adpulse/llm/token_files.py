@@ -213,4 +213,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                                        one["begin"].as_py() + ends - n, pa.array(ids, pa.binary())], ["doc_id", "part", "start", "ids"])
 
     docs = blocks.drop("n_ids").mapInArrow(read, f"doc_id {kind.simpleString()}, part int, start long, ids binary")
-    return docs.join(before, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    return docs.join(F.broadcast(before), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")

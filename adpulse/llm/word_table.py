@@ -22,6 +22,15 @@ from adpulse.session import scratch_dir
 
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """32-bit integers, compressed byte by byte: all lowest bytes first, then the next ones."""
+    return zlib.compress(np.ascontiguousarray(values, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+
+
 def encode_texts(docs: DataFrame, definition: str, parts: int = 512) -> DataFrame:
     """doc_id and ids (binary, little-endian unsigned 32-bit integers) of every row of `docs` (doc_id, text).
 
@@ -42,63 +51,63 @@ def encode_texts(docs: DataFrame, definition: str, parts: int = 512) -> DataFram
             order = np.argsort(hashes, kind="stable")
             rank = np.empty(len(order), dtype=np.int32)
             rank[order] = np.arange(len(order))
-            codes = zlib.compress(np.ascontiguousarray(rank[texts.codes]).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-            yield _row(block, -1, batch["doc_id"], np.diff(texts.offsets), codes, [])
+            yield _row(block, -1, batch["doc_id"], np.diff(texts.offsets), _pack(rank[texts.codes]))
             words = np.array(texts.distinct, dtype=object)[order]
             limits = np.searchsorted(hashes[order], np.arange(parts + 1))
             for part in np.flatnonzero(np.diff(limits)):
-                yield _row(block, int(part), None, [], b"", words[limits[part]:limits[part + 1]])
+                # No word holds a line break.
+                yield _row(block, int(part), None, [], zlib.compress("\n".join(words[limits[part]:limits[part + 1]]).encode("utf-8", "surrogatepass"), 1))
 
-    def _row(block, part, doc_ids, n, codes, words) -> pa.RecordBatch:
+    def _row(block, part, doc_ids, n, data) -> pa.RecordBatch:
         ids = pa.array([None if doc_ids is None else doc_ids.to_pylist()], pa.list_(doc_type))
         return pa.record_batch([pa.array([block]), pa.array([part], pa.int32()), ids, pa.array([np.asarray(n, np.int32)], pa.list_(pa.int32())),
-                                pa.array([codes], pa.binary()), pa.array([list(words)], pa.list_(pa.string()))],
-                               ["block", "part", "doc_ids", "n", "codes", "words"])
+                                pa.array([data], pa.binary())], ["block", "part", "doc_ids", "n", "data"])
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     doc_type = to_arrow_type(docs.schema["doc_id"].dataType)
     path = scratch_dir(spark, "word-blocks")
     docs.select("doc_id", "text").mapInArrow(
-        cut, f"block string, part int, doc_ids array<{kind}>, n array<int>, codes binary, words array<string>").write.parquet(path)
+        cut, f"block string, part int, doc_ids array<{kind}>, n array<int>, data binary").write.parquet(path)
     staged = spark.read.parquet(path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, now, table = load(shared.value), None, {}
         for batch in batches:
             ids_of_rows, lengths_of_rows = [], []
-            for part, words in zip(batch["part"].to_pylist(), batch["words"].to_pylist()):
+            for part, words in zip(batch["part"].to_pylist(), batch["data"].to_pylist()):
+                words = zlib.decompress(words).decode("utf-8", "surrogatepass").split("\n")
                 if part != now:
                     now, table = part, {}
                 for word in words:
                     if word not in table:
                         table[word] = tokenizer.encode_word(word)
                 ids = [table[word] for word in words]
-                ids_of_rows.append(b"".join(ids))
-                lengths_of_rows.append(np.fromiter(map(len, ids), dtype=np.int32).tobytes())
+                ids_of_rows.append(_pack(np.frombuffer(b"".join(ids), dtype=np.uint32)))
+                lengths_of_rows.append(_pack(np.fromiter(map(len, ids), dtype=np.uint32, count=len(ids))))
             yield pa.record_batch([batch["block"], batch["part"], pa.array(ids_of_rows, pa.binary()), pa.array(lengths_of_rows, pa.binary())],
                                   ["block", "part", "ids", "lengths"])
 
     table = (
-        staged.where("part >= 0").select("part", "block", "words").repartition("part").sortWithinPartitions("part")
+        staged.where("part >= 0").select("part", "block", "data").repartition("part").sortWithinPartitions("part")
         .mapInArrow(encode, "block string, part int, ids binary, lengths binary")
     )
 
     def put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("part")
-        flat = b"".join(words["ids"].to_pylist())
-        ends = np.cumsum(np.frombuffer(b"".join(words["lengths"].to_pylist()), dtype=np.int32), dtype=np.int64).tolist()
+        flat = b"".join(_unpack(v).tobytes() for v in words["ids"].to_pylist())
+        lengths = [_unpack(v) for v in words["lengths"].to_pylist()]
+        ends = np.cumsum(np.concatenate([np.empty(0, np.uint32), *lengths]), dtype=np.int64).tolist()
         ids = [flat[a:b] for a, b in zip([0, *ends], ends)]
         doc_ids, out = [], []
-        for owners, n, packed in zip(texts["doc_ids"].to_pylist(), texts["n"].to_pylist(), texts["codes"].to_pylist()):
-            codes = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(4, -1).T.copy().view(np.int32)[:, 0]
-            all_ids, limits = place(ids, codes, np.append(0, np.cumsum(n)).astype(np.int64))
+        for owners, n, packed in zip(texts["doc_ids"].to_pylist(), texts["n"].to_pylist(), texts["data"].to_pylist()):
+            all_ids, limits = place(ids, _unpack(packed), np.append(0, np.cumsum(n)).astype(np.int64))
             data = all_ids.tobytes()
             out += [data[4 * a:4 * b] for a, b in zip(limits[:-1].tolist(), limits[1:].tolist())]
             doc_ids += owners
         return pa.table([pa.array(doc_ids, doc_type), pa.array(out, pa.binary())], ["doc_id", "ids"])
 
-    blocks = staged.where("part < 0").select("block", "doc_ids", "n", "codes")
+    blocks = staged.where("part < 0").select("block", "doc_ids", "n", "data")
     return blocks.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(put_back, f"doc_id {kind}, ids binary")
 
 
