@@ -65,7 +65,7 @@ class _Finder:
             hits = seen[at]
             number = np.minimum(np.searchsorted(self.pieces, hits), n - 1)
             real = self.pieces[number] == hits
-            rows = block.rows[np.minimum(np.searchsorted(block.ends, at[real], side="left"), len(block.rows) - 1)]
+            rows = block.rows[np.minimum(np.searchsorted(block.ends, at[real], side="right"), len(block.rows) - 1)]
             found.append(np.unique(rows * n + number[real]))
         both = np.unique(np.concatenate(found))
         return both // max(n, 1), both % max(n, 1)
@@ -88,31 +88,35 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_toxic:
     marked = docs.select("doc_id", "text").join(F.broadcast(toxic.withColumn("toxic", F.lit(True))), "doc_id", "left")
     path = scratch_dir(spark, "toxicity-sample")
     picked = F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    marked.select(F.coalesce("toxic", F.lit(False)).alias("toxic"), "text").where(F.col("toxic") | picked).write.parquet(path)
+    # The unlabelled sample is drawn from all texts, so confirmed ones can be in it as well.
+    marked.select(F.coalesce("toxic", F.lit(False)).alias("toxic"), F.coalesce(picked, F.lit(False)).alias("unlabelled"), "text").where("toxic OR unlabelled").write.parquet(path)
     sample = spark.read.parquet(path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flags = batch["toxic"].to_numpy(zero_copy_only=False)
+            flags = [batch[c].to_numpy(zero_copy_only=False) for c in ("toxic", "unlabelled")]
             kinds: tuple[list, list] = ([], [])
             for block in blocks(batch["text"]):
                 seen = grams(letters(block.data), GRAM_BYTES)
                 for row, start, end in zip(block.rows, block.starts, block.ends):
-                    kinds[int(flags[row])].append(np.unique(seen[start - 1:end]))
-            for toxic_kind, lists in enumerate(kinds):
+                    own = np.unique(seen[start - 1:end])
+                    for kind, flag in zip(kinds, flags):
+                        if flag[row]:
+                            kind.append(own)
+            for i, lists in enumerate(kinds):
                 if lists:
                     piece, n = np.unique(np.concatenate(lists), return_counts=True)
-                    yield pa.record_batch([piece.astype(np.int64), n * toxic_kind, n * (1 - toxic_kind)], ["piece", "in_toxic", "in_other"])
+                    yield pa.record_batch([piece.astype(np.int64), n * (1 - i), n * i], ["piece", "in_toxic", "in_other"])
 
-    totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    n_toxic, n_other = totals.get(True, 0), max(1, totals.get(False, 0))
+    totals = sample.agg(F.count_if("toxic").alias("toxic"), F.count_if("unlabelled").alias("unlabelled")).first()
+    n_toxic, n_other = totals.toxic, max(1, totals.unlabelled)
     if not n_toxic:
         return ToxicityModel(np.empty(0, np.uint64), np.zeros((1, 0), np.float32), np.array([-60.0], np.float32))
     p, u = F.col("in_toxic") / n_toxic, F.col("in_other") / n_other
     telling = (
         sample.mapInArrow(count, "piece long, in_toxic long, in_other long")
         .groupBy("piece").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_other").alias("in_other"))
-        .where(F.col("in_toxic") >= 3)
+        .where((F.col("in_toxic") >= 3) & (p > 1.5 * u))
         .orderBy(((p - u) / F.sqrt(u + 0.01)).desc(), "piece").limit(n_pieces)
     )
     pieces = np.sort(np.array([r.piece for r in telling.select("piece").collect()], dtype=np.uint64))
@@ -122,11 +126,11 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, max_toxic:
         for batch in batches:
             bits = np.zeros((batch.num_rows, len(pieces)), dtype=bool)
             bits[finder.pairs(batch["text"])] = True
-            yield pa.record_batch([batch["toxic"], pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())], ["toxic", "bits"])
+            yield pa.record_batch([batch["toxic"], batch["unlabelled"], pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())], ["toxic", "unlabelled", "bits"])
 
-    rows = sample.mapInArrow(describe, "toxic boolean, bits binary").collect()
+    rows = sample.mapInArrow(describe, "toxic boolean, unlabelled boolean, bits binary").collect()
     known = _unpack([r.bits for r in rows if r.toxic], len(pieces))
-    other = _unpack([r.bits for r in rows if not r.toxic], len(pieces))
+    other = _unpack([r.bits for r in rows if r.unlabelled], len(pieces))
     fits = [_fit_one(known, other, prior, seed) for seed in range(n_classifiers)]
     return ToxicityModel(pieces, np.stack([w for w, _ in fits]), np.array([b for _, b in fits], dtype=np.float32))
 
@@ -138,21 +142,27 @@ def _unpack(rows: list[bytes], n: int) -> np.ndarray:
 
 
 def _fit_one(known: np.ndarray, other: np.ndarray, prior: float, seed: int, steps: int = 600, batch: int = 512,
-             rate: float = 0.02, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """One linear classifier that minimises the non-negative risk with the sigmoid loss, by Adam."""
+             rate: float = 0.02, decay: float = 1e-4, tolerance: float = 0.5) -> tuple[np.ndarray, float]:
+    """One linear classifier that minimises the non-negative risk with the sigmoid loss, by Adam.
+
+    The risk of the clean class is estimated as that of all texts less that of
+    toxic ones.  On a batch it may fall below zero by chance, so a fit counts as
+    overfitted only beyond `tolerance` times the prior.
+    """
     rng = np.random.default_rng(seed)
+    usual = other.mean(axis=0, dtype=np.float32) if len(other) else np.zeros(known.shape[1], np.float32)
     n = known.shape[1]
     theta, m, v = np.zeros((3, n + 1), dtype=np.float32)
     theta[-1] = -0.5
     for step in range(1, steps + 1):
-        xp = known[rng.integers(0, len(known), batch)].astype(np.float32)
-        xu = other[rng.integers(0, len(other), 2 * batch)].astype(np.float32) if len(other) else xp[:0]
+        xp = known[rng.integers(0, len(known), batch)] - usual
+        xu = other[rng.integers(0, len(other), 2 * batch)] - usual if len(other) else xp[:0]
         sp, su = _sigmoid(xp @ theta[:-1] + theta[-1]), _sigmoid(xu @ theta[:-1] + theta[-1])
         slope_p, slope_u = sp * (1 - sp), su * (1 - su)
         # The loss of calling a text clean is 1 minus its score, of calling it toxic its score.
         negative_risk = (su.mean() if len(su) else 0.0) - prior * sp.mean()
         gp, gu, sign = -prior * slope_p / len(xp), slope_u / max(1, len(xu)), 1
-        if negative_risk >= 0:
+        if negative_risk >= -tolerance * prior:
             gp = 2 * gp
         else:  # overfitted: step back from the negative part alone
             sign = -1
@@ -160,7 +170,7 @@ def _fit_one(known: np.ndarray, other: np.ndarray, prior: float, seed: int, step
         grad[:-1] += decay * theta[:-1]
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         theta -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return theta[:-1].astype(np.float32), float(theta[-1])
+    return theta[:-1], float(theta[-1] - theta[:-1] @ usual)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
