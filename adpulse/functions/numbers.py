@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 # Java regular expressions used by the parsers.
 # An optionally signed run of digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number with optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # DECIMAL_PATTERN with surrounding white space allowed.
 LENIENT_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # INTEGER_PATTERN with surrounding white space allowed.
@@ -66,9 +66,10 @@ def lenient_number(c: Column | str) -> Column:
 def strict_integer_or_fail(c: Column | str, what: str) -> Column:
     """Text to bigint; the job fails on any non-NULL text that is not an integer."""
     c = _col(c)
+    value = F.when(c.rlike(PADDED_INTEGER_PATTERN), _strip(c).try_cast("bigint"))
     return (
         F.when(c.isNull(), F.lit(None).cast("bigint"))
-        .when(c.rlike(PADDED_INTEGER_PATTERN), _strip(c).try_cast("bigint"))
+        .when(value.isNotNull(), value)
         .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: '"), c, F.lit("'"))))
         .cast("bigint")
     )
@@ -77,9 +78,10 @@ def strict_integer_or_fail(c: Column | str, what: str) -> Column:
 def strict_real_or_fail(c: Column | str, what: str) -> Column:
     """Text read as a 32-bit float (returned as double); the job fails on bad text."""
     c = _col(c)
+    value = _finite(F.when(c.rlike(LENIENT_PATTERN), _strip(c).try_cast("float").cast("double")))
     return (
         F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(c.rlike(LENIENT_PATTERN), _strip(c).try_cast("float").cast("double"))
+        .when(value.isNotNull(), value)
         .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not a number: '"), c, F.lit("'"))))
         .cast("double")
     )

@@ -277,8 +277,8 @@ def tsv_export_roundtrip(spark, tables_dir, out_dir=None):
     return tsv_jobs.tsv_roundtrip(spark, read_table(spark, tables_dir, STATS_FACEBOOK), path)
 
 
-def daily_report_email(spark, tables_dir, day=DAILY_REPORT_DAY, matured_day=MATURED_REPORT_DAY,
-                       adset_day=ADSET_REPORT_DAY, edition=EDITION, extract_dir=None):
+def daily_report_email(spark, tables_dir, day=DAILY_REPORT_DAY, matured_day=None,
+                       adset_day=None, edition=EDITION, extract_dir=None):
     """Every section of the daily report as display lines; the funnel extract is written as its attachment."""
     from adpulse.plans.daily_report import daily_report
 

@@ -22,13 +22,11 @@ def stage_reload_rows(lines: DataFrame, day) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine) for reloading day D from staged lines.
 
     rows are the valid lines dated D, repeats included.  quarantine lists the
-    invalid lines (stage_file, line_no, reason) of every file that stages a
-    line for D.
+    invalid lines (stage_file, line_no, reason) of all files, since an invalid
+    line may have been meant for any date.
     """
     d = as_date(day)
-    # Only files holding the day's text can stage a line dated D; parse just those.
-    files_of_day = lines.where(F.col("line").contains(d.isoformat())).select("stage_file").distinct()
-    parsed = parse_lines(lines.join(files_of_day, "stage_file", "left_semi"))
+    parsed = parse_lines(lines)
     rows = parsed.where(F.col("error").isNull() & (F.col("date") == F.lit(d))).select(*STATS_FACEBOOK_COLUMNS)
     quarantine = parsed.where(F.col("error").isNotNull()).select(
         "stage_file", "line_no", F.col("error").alias("reason"), F.lit(d).alias("date")

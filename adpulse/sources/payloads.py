@@ -63,7 +63,12 @@ DIGITAL_TURBINE_COUNTRY_FIELDS = [
 
 
 def parsed(payloads: DataFrame, column: str = "v") -> DataFrame:
-    """The pages with their body parsed to a VARIANT (NULL when the body is not valid JSON)."""
+    """The pages with their body parsed to a VARIANT (NULL when the body is not valid JSON).
+
+    An object may repeat a key, as JSON allows; the last value counts.  That is
+    a setting of the session, which this turns on.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return payloads.withColumn(column, F.try_parse_json("body"))
 
 

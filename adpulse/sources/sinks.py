@@ -33,6 +33,7 @@ TSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
 
@@ -85,8 +86,8 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") ->
 
 
 def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str, staging_root: str,
-                       partition_col: str = "date", schema: StructType | None = None) -> None:
-    """Replace exactly the partitions present in ``content`` with its rows.
+                       partition_col: str = "date", schema: StructType | None = None, dates: list | None = None) -> None:
+    """Replace exactly the partitions present in ``content`` with its rows, and empty those of ``dates`` without any.
 
     ``content`` must hold the complete new rows of every partition it touches.
     It is written to a new folder under ``staging_root`` first, which also cuts
@@ -104,6 +105,11 @@ def replace_partitions(spark: SparkSession, content: DataFrame, table_path: str,
         .partitionBy(partition_col)
         .parquet(table_path)
     )
+    if dates:
+        held = {r[0] for r in staged.select(partition_col).distinct().collect()}  # a row per touched date
+        nothing = staged.select(*columns[:-1]).limit(0)
+        for date in set(dates) - held - {None}:
+            nothing.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{partition_col}={date}")
 
 
 def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from adpulse.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 
 NULL_TEXT = "\\N"
-_FIELD = r'("(?:[^"]|"")*"|[^\t]*)\t'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^\t]*)\t'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # stats_facebook columns in staging order, with the kind each field is parsed as.

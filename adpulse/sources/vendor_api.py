@@ -33,9 +33,13 @@ import urllib.request
 from collections.abc import Iterator
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from adpulse.schemas import PAYLOAD_SCHEMA
+from adpulse.sources.sinks import append_rows
+from adpulse.streaming.sinks import ensure_table, read_table
+
 SOURCE_NAME = "vendor_reports"
 SCHEMA = "network string, account string, report_date date, page int, fetched_at timestamp_ntz, body string"
 
@@ -147,8 +151,8 @@ class VendorReportReader(DataSourceReader):
         fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         day = _dt.date.fromisoformat(partition.day)
         page, successor = 1, None
-        max_pages = int(self.options.get("max_pages", "100000"))
-        while page <= max_pages:
+        seen = set()
+        while True:
             body = transport.fetch(partition.network, partition.account, partition.day, page, successor)
             if body is None:
                 return
@@ -156,6 +160,9 @@ class VendorReportReader(DataSourceReader):
             successor = next_page(body)
             if not successor:
                 return
+            if successor in seen:
+                raise RuntimeError(f"{partition.network} {partition.account} {partition.day}: page {page} leads back to an earlier page")
+            seen.add(successor)
             page += 1
 
 
@@ -194,3 +201,17 @@ def fetch_reports(spark: SparkSession, requests: list[tuple[str, str, _dt.date]]
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def land_reports(spark: SparkSession, requests: list[tuple[str, str, _dt.date]], landing_path: str, **options: str) -> DataFrame:
+    """Fetch reports and append their pages to the Parquet table at ``landing_path``; returns that table.
+
+    Every page gets a delivery_id above all ids landed before, so runs that
+    land pages in one table must follow each other.
+    """
+    ensure_table(spark, landing_path, PAYLOAD_SCHEMA, None)
+    landed = read_table(spark, landing_path, PAYLOAD_SCHEMA)
+    last = landed.agg(F.max("delivery_id")).first()[0] or 0
+    pages = fetch_reports(spark, requests, **options).withColumn("delivery_id", F.monotonically_increasing_id() + F.lit(last + 1))
+    append_rows(pages.select(*[F.col(f.name).cast(f.dataType) for f in PAYLOAD_SCHEMA.fields]), landing_path)
+    return read_table(spark, landing_path, PAYLOAD_SCHEMA)

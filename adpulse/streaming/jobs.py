@@ -157,7 +157,7 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
                           assessment_path=f"{staging}/assessment")
         append_rows(plan.quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine)
         append_rows(plan.status.withColumn("batch_id", F.lit(batch_id)), status)
-        replace_partitions(s, plan.content, table_path, f"{staging}/table", schema=table_schema)
+        replace_partitions(s, plan.content, table_path, f"{staging}/table", schema=table_schema, dates=dates)
 
     run_until_drained(pages, checkpoint_path, load)
     return read_table(spark, table_path, table_schema)

@@ -54,11 +54,11 @@ def merge_by_key(
     """Upsert ``updates`` (complete rows of ``schema``) by ``keys`` into the table's touched partitions."""
     updates = updates.select(*[f.name for f in schema.fields])
     current = read_table(spark, table_path, schema)
-    touched = updates.select(partition_col).distinct()
+    touched = updates.select(F.col(partition_col).alias("touched")).distinct()
     u = updates.alias("u")
     same_key = functools.reduce(operator.and_, [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys])
     kept = (
-        current.join(touched, partition_col, "left_semi")
+        current.join(touched, F.col(partition_col).eqNullSafe(F.col("touched")), "left_semi")
         .alias("c")
         .join(u.select(*keys).alias("u"), same_key, "left_anti")
     )

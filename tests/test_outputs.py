@@ -77,7 +77,7 @@ def test_daily_report_sections_match_reports(spark, sf001, scratch):
     shown = [list(r) for r in jobs.network_overview_display(spark, sf001).collect()]
     assert overview == [[None if c is None else c for c in row] for row in shown]
     best = [r.cells for r in report if r.section == "best_adsets" and r.line > 0]
-    ranked = [list(r)[2:] for r in jobs.adset_rankings_display(spark, sf001).collect() if r.ranking == "best"]
+    ranked = [list(r)[2:] for r in jobs.adset_rankings_display(spark, sf001, day=jobs.DAILY_REPORT_DAY).collect() if r.ranking == "best"]
     assert best == ranked
 
 
