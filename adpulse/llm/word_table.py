@@ -101,9 +101,12 @@ def encode_texts(docs: DataFrame, definition: str, parts: int = 512) -> DataFram
         ids = [flat[a:b] for a, b in zip([0, *ends], ends)]
         doc_ids, out = [], []
         for owners, n, packed in zip(texts["doc_ids"].to_pylist(), texts["n"].to_pylist(), texts["data"].to_pylist()):
-            all_ids, limits = place(ids, _unpack(packed), np.append(0, np.cumsum(n)).astype(np.int64))
-            data = all_ids.tobytes()
-            out += [data[4 * a:4 * b] for a, b in zip(limits[:-1].tolist(), limits[1:].tolist())]
+            codes, limits = _unpack(packed), np.append(0, np.cumsum(n, dtype=np.int64))
+            for at in range(0, len(n), 1_000):
+                part = limits[at:at + 1_001]
+                own, ends = place(ids, codes[part[0]:part[-1]], part - part[0])
+                data = own.tobytes()
+                out += [data[4 * a:4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             doc_ids += owners
         return pa.table([pa.array(doc_ids, doc_type), pa.array(out, pa.binary())], ["doc_id", "ids"])
 
