@@ -114,8 +114,8 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, id_bytes: int = 4) -
         kept, size = np.dtype(f"<u{id_bytes}"), id_bytes
         end = kept.type(end_id).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 2_000):
-                part = batch.slice(at, 2_000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 ids, limits = tokenizer.encode(part["text"].to_pylist())
                 if len(ids) and int(ids.max()) > np.iinfo(kept).max:
                     raise ValueError(f"an id needs more than {id_bytes} bytes")
@@ -141,9 +141,10 @@ def write_token_files(tokens: DataFrame, path: str, id_bytes: int = 4) -> None:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            own = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype=f"<u{id_bytes}"))
-            total = np.pad(total, (0, max(0, len(own) - len(total))))
-            total[: len(own)] += own
+            for at in range(0, batch.num_rows, 500):
+                own = np.bincount(np.frombuffer(b"".join(batch["ids"].slice(at, 500).to_pylist()), dtype=f"<u{id_bytes}"))
+                total = np.pad(total, (0, max(0, len(own) - len(total))))
+                total[: len(own)] += own
         seen = np.flatnonzero(total)
         yield pa.record_batch([seen, total[seen]], ["id", "n"])
 
@@ -169,9 +170,9 @@ def write_token_files(tokens: DataFrame, path: str, id_bytes: int = 4) -> None:
                  pa.array([marks]), pa.array([bits])], ["part", "begin", "n_ids", "doc_ids", "n", "checkpoints", "bits"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
-                owners.append(doc_id)
-                held.append(ids)
+            for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
+                owners.append(doc_id.as_py())
+                held.append(ids := ids.as_py())
                 n_held += len(ids) // id_bytes
                 if n_held >= BLOCK_IDS:
                     yield block()
