@@ -43,8 +43,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     definition = _tokenizer(tokenizer_dir)
-    encoded = word_table.encode_texts(read_table(spark, tables_dir, "documents"), definition)
-    return word_table.decode_texts(encoded, definition).select(
+    return word_table.encode_texts(read_table(spark, tables_dir, "documents"), definition, decoded=True).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -15,13 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from adpulse.llm.wordbpe import load, place
 from adpulse.session import scratch_dir
 
 
-
 def _pack(values: np.ndarray) -> bytes:
     """32-bit integers, compressed byte by byte: all lowest bytes first, then the next ones."""
     return zlib.compress(np.ascontiguousarray(values, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -31,12 +31,19 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
 
 
-def encode_texts(docs: DataFrame, definition: str, parts: int = 512) -> DataFrame:
+def _join_pieces(pieces: pa.Array, ids: np.ndarray, limits: np.ndarray) -> pa.Array:
+    """The texts of ids: text i joins the pieces of ids[limits[i]:limits[i + 1]] by spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pieces.take(pa.array(ids))), " ")
+
+
+def encode_texts(docs: DataFrame, definition: str, parts: int = 512, decoded: bool = False) -> DataFrame:
     """doc_id and ids (binary, little-endian unsigned 32-bit integers) of every row of `docs` (doc_id, text).
 
     `definition` is the text of the tokenizer's JSON file.  Null and empty
     texts have no ids; repeated rows stay; other columns are left out.  A task
-    holds the distinct words of one of `parts` parts at a time.
+    holds the distinct words of one of `parts` parts at a time.  With `decoded`
+    comes the column text: what `decode_texts` makes of the ids, without moving
+    them to another task or process.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -45,30 +52,34 @@ def encode_texts(docs: DataFrame, definition: str, parts: int = 512) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(shared.value)
         for batch in batches:
-            texts = tokenizer.cut(batch["text"].to_pylist())
+            texts = tokenizer.cut(v.as_py() for v in batch["text"])
             block = uuid.uuid4().hex
             hashes = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) % parts for w in texts.distinct), dtype=np.int32, count=len(texts.distinct))
             order = np.argsort(hashes, kind="stable")
             rank = np.empty(len(order), dtype=np.int32)
             rank[order] = np.arange(len(order))
-            yield _row(block, -1, batch["doc_id"], np.diff(texts.offsets), _pack(rank[texts.codes]))
+            # Frequent words get small numbers, which compress well; `places` says where each word comes among the parts.
+            common = np.argsort(-np.bincount(texts.codes, minlength=len(order)), kind="stable")
+            number = np.empty(len(order), dtype=np.int32)
+            number[common] = np.arange(len(order))
+            yield _row(block, -1, batch["doc_id"], np.diff(texts.offsets), _pack(number[texts.codes]), _pack(rank[common]))
             words = np.array(texts.distinct, dtype=object)[order]
             limits = np.searchsorted(hashes[order], np.arange(parts + 1))
             for part in np.flatnonzero(np.diff(limits)):
                 # No word holds a line break.
                 yield _row(block, int(part), None, [], zlib.compress("\n".join(words[limits[part]:limits[part + 1]]).encode("utf-8", "surrogatepass"), 1))
 
-    def _row(block, part, doc_ids, n, data) -> pa.RecordBatch:
+    def _row(block, part, doc_ids, n, data, places=None) -> pa.RecordBatch:
         ids = pa.array([None if doc_ids is None else doc_ids.to_pylist()], pa.list_(doc_type))
         return pa.record_batch([pa.array([block]), pa.array([part], pa.int32()), ids, pa.array([np.asarray(n, np.int32)], pa.list_(pa.int32())),
-                                pa.array([data], pa.binary())], ["block", "part", "doc_ids", "n", "data"])
+                                pa.array([data], pa.binary()), pa.array([places], pa.binary())], ["block", "part", "doc_ids", "n", "data", "places"])
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     doc_type = to_arrow_type(docs.schema["doc_id"].dataType)
     path = scratch_dir(spark, "word-blocks")
     docs.select("doc_id", "text").mapInArrow(
-        cut, f"block string, part int, doc_ids array<{kind}>, n array<int>, data binary").write.parquet(path)
+        cut, f"block string, part int, doc_ids array<{kind}>, n array<int>, data binary, places binary").write.parquet(path)
     staged = spark.read.parquet(path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,23 +106,23 @@ def encode_texts(docs: DataFrame, definition: str, parts: int = 512) -> DataFram
 
     def put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("part")
-        flat = b"".join(_unpack(v).tobytes() for v in words["ids"].to_pylist())
-        lengths = [_unpack(v) for v in words["lengths"].to_pylist()]
-        ends = np.cumsum(np.concatenate([np.empty(0, np.uint32), *lengths]), dtype=np.int64).tolist()
-        ids = [flat[a:b] for a, b in zip([0, *ends], ends)]
-        doc_ids, out = [], []
-        for owners, n, packed in zip(texts["doc_ids"].to_pylist(), texts["n"].to_pylist(), texts["data"].to_pylist()):
-            codes, limits = _unpack(packed), np.append(0, np.cumsum(n, dtype=np.int64))
-            for at in range(0, len(n), 1_000):
-                part = limits[at:at + 1_001]
-                own, ends = place(ids, codes[part[0]:part[-1]], part - part[0])
-                data = own.tobytes()
-                out += [data[4 * a:4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            doc_ids += owners
-        return pa.table([pa.array(doc_ids, doc_type), pa.array(out, pa.binary())], ["doc_id", "ids"])
-
-    blocks = staged.where("part < 0").select("block", "doc_ids", "n", "data")
-    return blocks.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(put_back, f"doc_id {kind}, ids binary")
+        flat, lengths = (np.concatenate([np.empty(0, np.uint32), *map(_unpack, words[c].to_pylist())]) for c in ("ids", "lengths"))
+        lengths = lengths.astype(np.int64) // 4
+        pieces = load(shared.value).pieces() if decoded else None
+        out = []
+        for owners, n, packed, places in zip(*(texts[c].to_pylist() for c in ("doc_ids", "n", "data", "places"))):
+            codes, limits = _unpack(places)[_unpack(packed)], np.append(0, np.cumsum(n, dtype=np.int64))
+            for at in range(0, len(n), 200):
+                part = limits[at:at + 201]
+                own, ends = place(flat, lengths, codes[part[0]:part[-1]], part - part[0])
+                ids = pa.Array.from_buffers(pa.binary(), len(part) - 1, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(own)])
+                text = [_join_pieces(pieces, own, ends)] if decoded else []
+                out.append(pa.record_batch([pa.array(owners[at:at + 200], doc_type), ids, *text], schema))
+        return pa.Table.from_batches(out, schema)
+
+    schema = pa.schema([("doc_id", doc_type), ("ids", pa.binary())] + [("text", pa.string())] * decoded)
+    blocks = staged.where("part < 0").select("block", "doc_ids", "n", "data", "places")
+    return blocks.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(put_back, f"doc_id {kind}, ids binary" + ", text string" * decoded)
 
 
 def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
@@ -121,8 +132,6 @@ def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
     large as the vocabulary and so goes to every task.  Without ids the text is
     empty.
     """
-    import pyarrow.compute as pc
-
     kind = encoded.schema["doc_id"].dataType.simpleString()
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
@@ -133,8 +142,7 @@ def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
                 part = batch.slice(at, 500)
                 values = [v or b"" for v in part["ids"].to_pylist()]
                 limits = np.append(0, np.cumsum([len(v) // 4 for v in values]))
-                taken = pieces.take(pa.array(np.frombuffer(b"".join(values), dtype=np.uint32)))
-                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(limits, pa.int32()), taken), " ")
+                texts = _join_pieces(pieces, np.frombuffer(b"".join(values), dtype=np.uint32), limits)
                 yield pa.record_batch([part["doc_id"], part["ids"], texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, text string")

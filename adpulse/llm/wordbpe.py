@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,12 +83,12 @@ class WordTokenizer:
                 out += [plain[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
         return out
 
-    def cut(self, texts: list[str | None], block_chars: int = 1 << 20) -> CutTexts:
-        """The words of `texts`, null as empty."""
+    def cut(self, texts: Iterable[str | None], block_chars: int = 1 << 20) -> CutTexts:
+        """The words of `texts`, null as empty.  Each text is let go once its block is cut."""
         numbers: dict[str, int] = {}
         distinct: list[str] = []
         codes: list[np.ndarray] = []
-        counts = np.zeros(len(texts), dtype=np.int64)
+        counts = array("q")
         plain: list[bytes] = []
         rows: list[int] = []
         held = 0
@@ -107,12 +108,14 @@ class WordTokenizer:
             if plain:
                 words, own, n = _cut_latin(plain)
                 codes.append(number(words)[own])
-                counts[rows] = n
+                for row, own in zip(rows, n.tolist()):
+                    counts[row] = own
                 plain.clear()
                 rows.clear()
                 held = 0
 
         for row, text in enumerate(texts):
+            counts.append(0)
             if not text:
                 continue
             try:
@@ -146,13 +149,15 @@ class WordTokenizer:
             if own is None:
                 own = known[word] = self.encode_word(word)
             ids.append(own)
-        return place(ids, cut.codes, cut.offsets)
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        return place(np.frombuffer(b"".join(ids), dtype=np.uint32), lengths, cut.codes, cut.offsets)
 
 
-def place(ids: list[bytes], codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Puts the ids of distinct words where `codes` names them; gives all ids and each text's first position."""
-    lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-    flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
+def place(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Puts the ids of distinct words where `codes` names them; gives all ids and each text's first position.
+
+    `flat` holds the ids of the distinct words in a row, `lengths` how many each has.
+    """
     n = lengths[codes]
     ends = np.append(0, np.cumsum(n))
     first = (np.cumsum(lengths) - lengths)[codes]

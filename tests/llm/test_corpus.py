@@ -73,8 +73,10 @@ def test_near_duplicates_match_all_pairs(docs, rows):
 
 def test_encoding_matches_the_library(docs, rows, definition):
     library = Tokenizer.from_str(definition)
-    decoded = word_table.decode_texts(word_table.encode_texts(docs, definition, parts=8), definition).collect()
+    encoded = word_table.encode_texts(docs, definition, parts=8, decoded=True)
+    decoded = word_table.decode_texts(encoded, definition).collect()
     assert len(decoded) == len(rows)
+    assert {r.doc_id: r.text for r in encoded.collect()} == {r.doc_id: r.text for r in decoded}
     for r in decoded:
         ids = library.encode(rows[r.doc_id][1] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids
