@@ -28,6 +28,7 @@ from adpulse.sources.sinks import write_csv_extract
 from adpulse.sources.tables import (
     FUNNEL,
     KPI_SEGMENTS,
+    LOAD_RUNS,
     PAYLOADS,
     STATS_DIGITAL_TURBINE,
     STATS_FACEBOOK,
@@ -289,3 +290,19 @@ def daily_report_email(spark, tables_dir, day=DAILY_REPORT_DAY, matured_day=None
 
 def payload_quarantine(spark, tables_dir):
     return payload_reports.payload_quarantine(_payloads(spark, tables_dir))
+
+
+def missing_report_days(spark, tables_dir):
+    return payload_reports.missing_report_days(_payloads(spark, tables_dir))
+
+
+def install_cohort_curves(spark, tables_dir):
+    return kpi.install_cohort_curves(_kpi(spark, tables_dir))
+
+
+def report_restatement(spark, tables_dir, report_time="12:30"):
+    return audits.report_restatement(_funnel(spark, tables_dir), report_time)
+
+
+def load_status_log(spark, tables_dir):
+    return audits.load_status_log(read_table(spark, tables_dir, LOAD_RUNS))

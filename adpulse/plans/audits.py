@@ -229,3 +229,42 @@ __all__ = [
     "unified_daily_network_stats",
     "spend_reconciliation",
 ]
+
+
+def report_restatement(funnel: DataFrame, report_time: str = "12:30") -> DataFrame:
+    """Per date and network: spend, installs and cost per install as reported the next day at ``report_time``, and now.
+
+    Rows loaded after that moment are late; they count only in the ``_now``
+    columns.
+    """
+    sent_at = F.date_add("date", 1).cast("timestamp_ntz") + F.lit(report_time + ":00").cast("interval hour to second")
+    late = F.col("loaded_at") > sent_at
+    rows = funnel.where(F.col("network").isNotNull()).select(
+        "date", "network", "spend", lenient_number("installs").alias("installs"), late.alias("late")
+    )
+    spend = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)")
+    installs = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    sums = rows.groupBy("date", "network").agg(
+        F.count(F.when(F.col("late"), 1)).alias("late_rows"),
+        spend(F.when(~F.col("late"), F.col("spend"))).alias("spend_sent"),
+        spend(F.col("spend")).alias("spend_now"),
+        installs(F.when(~F.col("late"), F.col("installs"))).alias("installs_sent"),
+        installs(F.col("installs")).alias("installs_now"),
+    )
+    cpi = lambda when: F.try_divide(F.col(f"spend_{when}").cast("double"), F.col(f"installs_{when}")).alias(f"cpi_{when}")
+    return sums.select(
+        "date", "network", "late_rows", "spend_sent", "spend_now",
+        (F.col("spend_now") - F.col("spend_sent")).cast("decimal(29,2)").alias("spend_change"),
+        "installs_sent", "installs_now", cpi("sent"), cpi("now"),
+    )
+
+
+def load_status_log(runs: DataFrame) -> DataFrame:
+    """Per report date and network: how the last load ended and why, how many ran, and when one last succeeded."""
+    outcome = ["run_id", "started_at", "finished_at", "status", "reason", "rows_written"]
+    latest = runs.groupBy("report_date", "network").agg(
+        F.max_by(F.struct(*outcome), F.struct("started_at", "run_id")).alias("last"),
+        F.count(F.lit(1)).alias("runs"),
+        F.max(F.when(F.col("status") == "loaded", F.col("started_at"))).alias("last_loaded_at"),
+    )
+    return latest.select("report_date", "network", "last.*", "runs", "last_loaded_at")

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import as_date, day_window, parse_iso_date
@@ -235,3 +235,35 @@ def daily_edition_totals(rows: DataFrame) -> DataFrame:
         F.sum("sessions").cast("bigint").alias("sessions"),
         F.sum("standard_ad_revenue").cast("double").alias("revenue"),
     )
+
+
+def install_cohort_curves(kpi: DataFrame, days: int = 28) -> DataFrame:
+    """Per edition, install date and age in days: retention and earned ad revenue per install.
+
+    A row whose install age is exactly N days belongs to the cohort installed N
+    days before; a cohort needs rows of its install date, which count its
+    installs.  Rows are summed by date and age once; all later steps work on
+    those sums.
+    """
+    age = F.regexp_extract(F.coalesce("days_since_install", F.lit("")), r"^exactly_(0|[1-9][0-9]?)d\z", 1)
+    rows = _dated(kpi, None, None).withColumn("age", F.nullif(age, F.lit("")).cast("int"))
+    daily = rows.groupBy("edition", "date", "age").agg(
+        F.sum("dau").alias("dau"),
+        F.sum(F.when(_is_mh(), F.col("four_wau"))).alias("mhu"),
+        F.sum("standard_ad_revenue").alias("revenue"),
+        F.sum("installs").alias("installs"),
+    )
+    installs = daily.groupBy(F.col("edition").alias("_edition"), F.col("date").alias("_date")).agg(
+        F.coalesce(F.sum("installs"), F.lit(0)).cast("bigint").alias("installs")
+    )
+    cohorts = daily.where(F.col("age") < days).drop("installs").withColumn("install_date", F.date_sub("date", F.col("age")))
+    known = cohorts.join(installs, F.col("edition").eqNullSafe(F.col("_edition")) & (F.col("install_date") == F.col("_date")))
+    so_far = Window.partitionBy("edition", "install_date").orderBy("age")
+    sums = known.select(
+        "edition", "install_date", "age", "installs",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("dau", "mhu")],
+        F.coalesce("revenue", F.lit(0)).cast("double").alias("revenue"),
+        F.coalesce(F.sum("revenue").over(so_far), F.lit(0)).cast("double").alias("revenue_to_date"),
+    )
+    per_install = lambda c: F.try_divide(F.col(c).cast("double"), F.col("installs").cast("double"))
+    return sums.withColumns({"retention": per_install("dau"), "ltv": per_install("revenue_to_date")})

@@ -15,7 +15,7 @@ so bodies are shuffled only when they are part of the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import parse_iso_date
@@ -259,11 +259,36 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
     'no_records_key', 'conflicting_pages' (copies of a page differ),
     'bad_number', 'wrong_date' (a facebook record of another day) and 'empty'.
     """
-    from adpulse.operators.fetches import PAGE_RULES
-
-    out = None
-    for network in PAGE_RULES:
-        fetches, _ = assess_fetches(payloads, network)
-        bad = fetches.where(~F.col("good")).select(*FETCH_KEYS, "pages", "reason")
-        out = bad if out is None else out.unionByName(bad)
-    return out
+    fetches, _ = assess_fetches(payloads)
+    return fetches.where(~F.col("good")).select(*FETCH_KEYS, "pages", "reason")
+
+
+def missing_report_days(payloads: DataFrame) -> DataFrame:
+    """Per account, every unbroken stretch of days without a good fetch, so that they can be requested again.
+
+    Looked at are the days from the account's first report to the last report
+    of its network.  ``bad_days`` counts the days of a stretch that have a
+    fetch, though no good one.  Each good day opens a stretch that ends before
+    the next good day, so no calendar is built.
+    """
+    fetches, _ = assess_fetches(payloads)
+    days = fetches.groupBy(*REPORT_KEYS).agg(F.max("good").alias("good"))
+    ends = days.groupBy("network").agg(F.max("report_date").alias("last_day"))
+    account = Window.partitionBy("network", "account")
+    stretch = F.count(F.when(F.col("good"), 1)).over(account.orderBy("report_date"))
+    stretches = days.withColumn("stretch", stretch).groupBy("network", "account", "stretch").agg(
+        F.min("report_date").alias("first_day"),
+        F.max(F.when(F.col("good"), F.col("report_date"))).alias("good_day"),
+        F.count(F.when(~F.col("good"), 1)).alias("bad_days"),
+    )
+    bounded = stretches.withColumn("next_good", F.lead("good_day").over(account.orderBy("stretch"))).join(ends, "network")
+    gaps = bounded.select(
+        "network", "account",
+        F.coalesce(F.date_add("good_day", 1), "first_day").alias("gap_start"),
+        F.coalesce(F.date_sub("next_good", 1), "last_day").alias("gap_end"),
+        "bad_days",
+    ).where(F.col("gap_start") <= F.col("gap_end"))
+    return gaps.select(
+        "network", "account", "gap_start", "gap_end",
+        (F.datediff("gap_end", "gap_start") + 1).cast("bigint").alias("days"), "bad_days",
+    )

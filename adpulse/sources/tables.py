@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FUNNEL = "network_funnel"
 KPI_SEGMENTS = "kpi_segment_daily"
+LOAD_RUNS = "load_runs"
 PAYLOADS = "report_payloads"
 STATS_FACEBOOK = "stats_facebook"
 STATS_IRON_SOURCE = "stats_iron_source"

@@ -110,8 +110,8 @@ def stream_payload_validation(spark: SparkSession, source_path: str, result_path
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         staging = f"{checkpoint_path}.staging/{batch_id}"
-        merge_by_key(s, batch, result_path, PAGE_STATUS_SCHEMA, ["delivery_id"], f"{staging}/result", "report_date")
-        append_rows(batch.where(F.col("status") != "ok").withColumn("batch_id", F.lit(batch_id)), quarantine_path)
+        judged = merge_by_key(s, batch, result_path, PAGE_STATUS_SCHEMA, ["delivery_id"], f"{staging}/result", "report_date")
+        append_rows(judged.where(F.col("status") != "ok").withColumn("batch_id", F.lit(batch_id)), quarantine_path)
 
     run_until_drained(checked, checkpoint_path, merge)
     return read_table(spark, result_path, PAGE_STATUS_SCHEMA)
@@ -129,7 +129,7 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
     ensure_table(spark, landing, PAYLOAD_SCHEMA, "report_date")
     ensure_table(spark, baseline, table_schema)
     ensure_table(spark, baseline_dates, DATES_SCHEMA, None)
-    pages =_source(spark, source_path, max_files_per_trigger).where(F.col("network") == F.lit(network))
+    pages = _source(spark, source_path, max_files_per_trigger).where(F.col("network") == F.lit(network))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adpulse.sources.sinks import replace_partitions
+from adpulse.sources.sinks import fresh_folder, replace_partitions
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_col: str | None = "date") -> None:
@@ -50,9 +50,14 @@ def merge_by_key(
     keys: Sequence[str],
     staging_path: str,
     partition_col: str = "date",
-) -> None:
-    """Upsert ``updates`` (complete rows of ``schema``) by ``keys`` into the table's touched partitions."""
-    updates = updates.select(*[f.name for f in schema.fields])
+) -> DataFrame:
+    """Upsert ``updates`` (complete rows of ``schema``) by ``keys`` into the table's touched partitions.
+
+    The updates are computed once, into the staging folder; returns them as read from there.
+    """
+    staged = f"{fresh_folder(f'{staging_path}_updates')}/rows"
+    updates.select(*[f.name for f in schema.fields]).write.parquet(staged)
+    updates = read_table(spark, staged, schema)
     current = read_table(spark, table_path, schema)
     touched = updates.select(F.col(partition_col).alias("touched")).distinct()
     u = updates.alias("u")
@@ -64,6 +69,7 @@ def merge_by_key(
     )
     content = kept.select(*[f.name for f in schema.fields]).unionByName(updates)
     replace_partitions(spark, content, table_path, staging_path, partition_col, schema=schema)
+    return updates
 
 
 def run_until_drained(writer_stream, checkpoint_path: str, batch_fn):
