@@ -157,7 +157,7 @@ def page_checks(payloads: DataFrame) -> DataFrame:
     """Per landed page, judged alone: status and top-level record count (NULL unless 'ok')."""
     recs = envelope_records(F.col("v"), F.col("network"))
     checked = parsed(payloads).select(
-        *[c for c in payloads.columns if c != "body"], page_status(F.col("v"), recs).alias("status"),
+        *[c for c in payloads.columns if c != "body"], page_status(F.col("v"), recs, F.col("body")).alias("status"),
         F.size(recs).alias("_n"),
     )
     return checked.withColumn(
@@ -173,6 +173,7 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("copies"),
         F.max((F.col("status") == "malformed").cast("int")).alias("malformed"),
+        F.max((F.col("status") == "too_large").cast("int")).alias("too_large"),
         F.max((F.col("status") == "no_records_key").cast("int")).alias("no_key"),
         F.min_by("_records", "delivery_id").alias("records"),
     )
@@ -180,11 +181,13 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         (F.sum("copies") - F.count(F.lit(1))).alias("duplicate_pages"),
         F.max("malformed").alias("malformed"),
+        F.max("too_large").alias("too_large"),
         F.max("no_key").alias("no_key"),
         F.sum("records").alias("records"),
     )
     status = (
         F.when(F.col("malformed") == 1, F.lit("malformed"))
+        .when(F.col("too_large") == 1, F.lit("too_large"))
         .when(F.col("no_key") == 1, F.lit("no_records_key"))
         .when(F.col("records") == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
@@ -215,28 +218,25 @@ def current_payload_pages(payloads: DataFrame) -> DataFrame:
         .agg(F.min("delivery_id").alias("delivery_id"))
         .select("delivery_id")
     )
-    return payloads.join(winners, "delivery_id", "left_semi").select(
+    # Outdated and repeated pages are the fewer ones, and no body moves while their ids can be broadcast.
+    others = light.select("delivery_id").join(winners, "delivery_id", "left_anti")
+    return payloads.where(F.col("delivery_id").isNotNull()).join(others, "delivery_id", "left_anti").select(
         "delivery_id", "network", "account", "report_date", "page", "fetched_at", "body"
     )
 
 
 def facebook_redelivery_changes(payloads: DataFrame) -> DataFrame:
     """Per facebook (account, report_date) with two or more good fetches: spend of the first and of the last."""
-    fetches, distinct_pages = assess_fetches(payloads, "facebook")
-    good = fetches.where(F.col("good")).select(*FETCH_KEYS)
-    ids = distinct_pages.join(good, FETCH_KEYS, "left_semi").select("delivery_id")
-    pages = payloads.join(ids, "delivery_id", "left_semi")
-    spend = parsed(pages).select(
-        *FETCH_KEYS,
-        F.aggregate(
-            data_records(F.col("v")),
-            F.lit(None).cast("decimal(38,4)"),
-            lambda acc, r: F.when(
-                typed_leaf(r, "spend", "decimal(18,4)").isNull(), acc
-            ).otherwise(F.coalesce(acc, F.lit(0).cast("decimal(38,4)")) + typed_leaf(r, "spend", "decimal(18,4)")),
-        ).alias("page_spend"),
+    spend = F.aggregate(
+        data_records(F.col("v")),
+        F.lit(None).cast("decimal(38,4)"),
+        lambda acc, r: F.when(
+            typed_leaf(r, "spend", "decimal(18,4)").isNull(), acc
+        ).otherwise(F.coalesce(acc, F.lit(0).cast("decimal(38,4)")) + typed_leaf(r, "spend", "decimal(18,4)")),
     )
-    per_fetch = spend.groupBy(*FETCH_KEYS).agg(F.sum("page_spend").cast("decimal(38,4)").alias("spend"))
+    # A good fetch has no differing copies of a page, so any copy's spend is the page's.
+    per_fetch, _ = assess_fetches(payloads, "facebook", {"spend": spend})
+    per_fetch = per_fetch.where("good")
     per_key = per_fetch.groupBy("account", "report_date").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.min("fetched_at").alias("first_fetched_at"),
@@ -255,7 +255,8 @@ def facebook_redelivery_changes(payloads: DataFrame) -> DataFrame:
 def payload_quarantine(payloads: DataFrame) -> DataFrame:
     """Every fetch a loader would set aside, across networks, with its pages and the reason.
 
-    Reasons, first match wins: 'malformed' (a page is not JSON),
+    Reasons, first match wins: 'malformed' (a page is not JSON), 'too_large'
+    (valid, but beyond what can be parsed),
     'no_records_key', 'conflicting_pages' (copies of a page differ),
     'bad_number', 'wrong_date' (a facebook record of another day) and 'empty'.
     """

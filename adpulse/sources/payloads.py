@@ -22,6 +22,9 @@ from adpulse.functions.numbers import decimal_text, integer_text
 
 PERFORMANCE_NETWORK = "digital_turbine"
 
+# Any valid body up to this size fits into a VARIANT, whose own limit is 128 MiB.
+VARIANT_SURE_BYTES = 16 * 1024 * 1024
+
 # Landed page columns.
 PAGE_COLUMNS = ["delivery_id", "network", "account", "report_date", "page", "fetched_at", "body"]
 
@@ -117,10 +120,20 @@ def envelope_records(v: Column, network: Column) -> Column:
     return F.when(network == F.lit(PERFORMANCE_NETWORK), performance_records(v)).otherwise(data_records(v))
 
 
-def page_status(v: Column, records: Column) -> Column:
-    """'malformed', 'no_records_key', 'empty' or 'ok' for one page."""
+def too_large(v: Column, body: Column) -> Column:
+    """True for a body that is valid JSON but larger than a VARIANT can hold.
+
+    Only long bodies without a parsed value are looked at a second time.
+    """
+    suspect = v.isNull() & (F.octet_length(body) > VARIANT_SURE_BYTES)
+    return F.when(suspect, F.get_json_object(body, "$").isNotNull()).otherwise(F.lit(False))
+
+
+def page_status(v: Column, records: Column, body: Column) -> Column:
+    """'too_large', 'malformed', 'no_records_key', 'empty' or 'ok' for one page."""
     return (
-        F.when(v.isNull(), F.lit("malformed"))
+        F.when(too_large(v, body), F.lit("too_large"))
+        .when(v.isNull(), F.lit("malformed"))
         .when(records.isNull(), F.lit("no_records_key"))
         .when(F.size(records) == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))

@@ -8,9 +8,11 @@
 * Page validation: stateless; each landed page is judged alone and merged by
   ``delivery_id`` into the result table, non-'ok' pages also into a
   quarantine table.
-* Loaders: each micro-batch appends its pages to a landing table (read back
-  once per ``delivery_id``), then recomputes the load of every report date it touched
-  from *all* pages landed so far for those dates, starting from the rows the
+* Loaders: each micro-batch appends its pages to a landing table and what can
+  be said about each page without its body to a table of facts.  It then
+  decides the load of every report date it touched from the facts of *all*
+  pages landed so far for those dates, and reads only the bodies of the pages
+  to load, starting from the rows the
   date had before its first load (kept in a baseline table).  So the newest
   good fetch wins whatever the arrival order, an older fetch arriving later
   never replaces a newer one, and a date that cannot load keeps its starting
@@ -29,13 +31,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from adpulse.functions.numbers import lenient_number
+from adpulse.operators.fetches import LANDED_IN, page_facts
 from adpulse.plans import kpi
 from adpulse.plans.loads import STATS_TABLE, plan_loads
 from adpulse.plans.payload_reports import page_checks
 from adpulse.schemas import PAYLOAD_SCHEMA, STATS_SCHEMAS, schema
-from adpulse.sources.sinks import append_rows, replace_partitions
+from adpulse.sources.sinks import append_rows, by_partition, replace_partitions
 from adpulse.streaming.sinks import ensure_table, merge_by_key, read_table, run_until_drained
 
 FUNNEL_TOTALS_SCHEMA = schema("date date, network string, rows bigint, spend decimal(28,2), installs double")
@@ -48,6 +52,7 @@ PAGE_STATUS_SCHEMA = schema(
     "fetched_at timestamp_ntz, status string, records bigint"
 )
 DATES_SCHEMA = schema("date date")
+LANDING_SCHEMA = StructType([*PAYLOAD_SCHEMA.fields, StructField(LANDED_IN, LongType())])
 
 
 def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -121,12 +126,11 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
                          checkpoint_path: str, work_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the network's stats table current as report pages land, in any order and any batching.
 
-    ``work_path`` holds the landing, baseline, quarantine and status tables.
+    ``work_path`` holds the landing, facts, baseline, quarantine and status tables.
     """
     table_schema = STATS_SCHEMAS[STATS_TABLE[network]]
-    landing, baseline = f"{work_path}/landing", f"{work_path}/baseline"
+    landing, facts, baseline = f"{work_path}/landing", f"{work_path}/facts", f"{work_path}/baseline"
     baseline_dates, quarantine, status = f"{work_path}/baseline_dates", f"{work_path}/quarantine", f"{work_path}/status"
-    ensure_table(spark, landing, PAYLOAD_SCHEMA, "report_date")
     ensure_table(spark, baseline, table_schema)
     ensure_table(spark, baseline_dates, DATES_SCHEMA, None)
     pages = _source(spark, source_path, max_files_per_trigger).where(F.col("network") == F.lit(network))
@@ -134,11 +138,16 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
     def load(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         staging = f"{checkpoint_path}.staging/{batch_id}"
-        # Landed pages are only appended; a replayed micro-batch can append identical copies,
-        # which are dropped by delivery_id when read.
-        append_rows(batch.select(*[f.name for f in PAYLOAD_SCHEMA.fields]), landing, "report_date")
+        # Landed pages are only appended.  A replayed micro-batch appends identical copies in a
+        # landing of its own; facts name the landing, so that one copy of a page is read.
+        number = uuid.uuid4().int >> 65
+        fresh_pages = batch.select(*[f.name for f in PAYLOAD_SCHEMA.fields]).dropDuplicates(["delivery_id"])
+        by_partition(fresh_pages, "report_date").write.partitionBy("report_date").parquet(f"{landing}/{LANDED_IN}={number}")
+        landed = s.read.schema(LANDING_SCHEMA).parquet(landing)
+        judged = f"{facts}/{LANDED_IN}={number}"
+        page_facts(landed.where(F.col(LANDED_IN) == number), network).drop(LANDED_IN).write.parquet(judged)
         # The dates of one micro-batch are few (calendar days), so they are fetched to prune reads.
-        dates = [r[0] for r in batch.select("report_date").distinct().collect()]
+        dates = [r[0] for r in s.read.parquet(judged).select("report_date").distinct().collect() if r[0]]
         if not dates:
             return
         known = {r[0] for r in read_table(s, baseline_dates, DATES_SCHEMA).where(F.col("date").isin(dates)).collect()}
@@ -149,12 +158,10 @@ def stream_load_payloads(spark: SparkSession, network: str, source_path: str, ta
             s.createDataFrame([(d,) for d in fresh], DATES_SCHEMA).write.parquet(
                 f"{baseline_dates}/batch={batch_id}-{uuid.uuid4().hex}"
             )
-        landed = (
-            read_table(s, landing, PAYLOAD_SCHEMA).where(F.col("report_date").isin(dates)).dropDuplicates(["delivery_id"])
-        )
+        known_facts = s.read.parquet(facts).where(F.col("report_date").isin(dates))
         start = read_table(s, baseline, table_schema).where(F.col("date").isin(dates))
-        plan = plan_loads(landed, start, network, min(dates), max(dates), rebuild_delivered=True,
-                          assessment_path=f"{staging}/assessment")
+        plan = plan_loads(landed.where(F.col("report_date").isin(dates)), start, network, min(dates), max(dates),
+                          rebuild_delivered=True, assessment_path=f"{staging}/assessment", facts=known_facts)
         append_rows(plan.quarantine.withColumn("batch_id", F.lit(batch_id)), quarantine)
         append_rows(plan.status.withColumn("batch_id", F.lit(batch_id)), status)
         replace_partitions(s, plan.content, table_path, f"{staging}/table", schema=table_schema, dates=dates)

@@ -103,6 +103,23 @@ def test_stream_in_any_order_equals_backfill(spark, sf001, scratch, network, tab
     assert table_rows(spark, f"{scratch}/stream", schema) == before
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_stream_empties_a_date_that_fails_whatever_the_order(spark, scratch, order):
+    """One account's report is good, the other's bad: the date had no rows before and has none afterwards."""
+    good = body([{"campaign_id": 5, "campaign_name": "new", "data": [{"country_code": "CA", "expense": 250}]}])
+    landings = [(1, "iron_source", "ir-1", DAY, 1, 1, good), (2, "iron_source", "ir-2", DAY, 1, 1, '{"data": []}')]
+    write_partitioned(spark.createDataFrame([(OTHER, "iron_source", "old", "1", Decimal("1.0000"), 1, 1, 1, "US")],
+                                            STATS_IRON_SOURCE_SCHEMA), f"{scratch}/table")
+    for i in order:
+        pages(spark, [landings[i]]).write.mode("append").parquet(f"{scratch}/source")
+        stream_load_payloads(spark, "iron_source", f"{scratch}/source", f"{scratch}/table", f"{scratch}/ckpt", f"{scratch}/work")
+    assert [r[2] for r in table_rows(spark, f"{scratch}/table", STATS_IRON_SOURCE_SCHEMA)] == ["old"]
+    # A later good report of the second account lets the date load, with the body landed before.
+    pages(spark, [(3, "iron_source", "ir-2", DAY, 1, 2, good)]).write.mode("append").parquet(f"{scratch}/source")
+    stream_load_payloads(spark, "iron_source", f"{scratch}/source", f"{scratch}/table", f"{scratch}/ckpt", f"{scratch}/work")
+    assert [r[2] for r in table_rows(spark, f"{scratch}/table", STATS_IRON_SOURCE_SCHEMA)] == ["old", "new", "new"]
+
+
 def test_running_totals_with_late_rows_equal_batch(spark, sf001, scratch):
     from adpulse.streaming.jobs import funnel_network_totals, stream_funnel_network_totals, stream_payload_validation
     from adpulse.plans.payload_reports import page_checks

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import is_strict_integer, strict_integer_or_fail, strict_real_or_fail
+from adpulse.plans.payload_reports import payload_quarantine
 from adpulse.plans.tsv_jobs import stage_reload_rows, tsv_roundtrip
 from adpulse.schemas import STATS_SCHEMAS, schema
 from adpulse.sources.payloads import parsed
@@ -80,3 +81,13 @@ def test_pages_that_lead_back_fail_the_fetch(monkeypatch):
     monkeypatch.setitem(TRANSPORTS, "circle", Circle)
     with pytest.raises(RuntimeError, match="leads back"):
         list(VendorReportReader({"transport": "circle"}).read(ReportRequest("facebook", "act_1", "2024-01-01")))
+
+
+def test_a_body_too_large_to_parse_is_not_malformed(spark):
+    """160 MB of made-up records, once whole and once cut off."""
+    records = F.repeat(F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), 1000), F.lit('"},')), 160_000)
+    df = spark.range(2).select(
+        F.col("id").alias("delivery_id"), F.lit("pinsight").alias("network"), F.col("id").cast("string").alias("account"),
+        F.lit(1).alias("page"), F.lit("2024-01-28").cast("date").alias("report_date"), F.lit("2024-01-29").cast("timestamp_ntz").alias("fetched_at"),
+        F.concat(F.lit('{"data":['), records, F.when(F.col("id") == 0, "{}]}").otherwise("")).alias("body"))
+    assert sorted((r.account, r.reason) for r in payload_quarantine(df).collect()) == [("0", "too_large"), ("1", "malformed")]
