@@ -53,14 +53,10 @@ def probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return out
 
 
-def turned_bits(line: Column, between: str) -> Column:
-    """64 bits of which every part of a line turns one over.
-
-    An edit changes at most two of them where the parts are characters (nothing
-    between), and at most three where they are words, which it may cut or join.
-    """
-    flip = lambda bits, part: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(part), F.lit(64))))
-    return F.aggregate(F.split(line, between), F.lit(0).cast("long"), flip)
+def turned_bits(line: Column) -> Column:
+    """64 bits of which every character of a line turns one over, so an edit changes at most two of them."""
+    flip = lambda bits, char: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(char), F.lit(64))))
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flip)
 
 
 def _apart(a: str, b: str) -> Column:
@@ -132,18 +128,18 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 50) -> Da
     place = F.struct("doc_id", (F.col("at") + 1).alias("line_no"))
 
     line, length = F.col("line"), F.col("length")
-    keyed = lines.select("id", place.alias("place"), turned_bits(line, " ").alias("bits"), F.array(*index_keys(line, length, edits)).alias("index"), F.array(*probe_keys(line, length, edits)).alias("probes"))
+    keyed = lines.select("id", place.alias("place"), turned_bits(line).alias("bits"), F.array(*index_keys(line, length, edits)).alias("index"), F.array(*probe_keys(line, length, edits)).alias("probes"))
     known = stored(keyed.groupBy("id").agg(F.min("place").alias("first"), F.any_value("bits").alias("bits"), F.any_value("index").alias("index"), F.any_value("probes").alias("probes")), "distinct-lines")
     index = known.select(F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.explode("index").alias("key"))
     probes = known.select(F.col("id").alias("b"), F.col("bits").alias("b_bits"), F.explode(F.array_compact("probes")).alias("key"))
-    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & (_apart("a_bits", "b_bits") <= 3 * edits))
+    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & (_apart("a_bits", "b_bits") <= 2 * edits))
     met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     met = stored(met, "line-pairs")
 
     wanted = met.select(F.col("a").alias("id")).union(met.select("b")).distinct()
-    texts = stored(maybe_in(lines.select("id", "line"), "id", wanted).dropDuplicates(["id"]).withColumn("bits", turned_bits(line, "")), "line-texts")
-    a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("bits").alias(f"{x}_bits")) for x in "ab")
-    near = met.join(a, "a").join(b, "b").where(_apart("a_bits", "b_bits") <= 2 * edits)
+    texts = stored(maybe_in(lines.select("id", "line"), "id", wanted).dropDuplicates(["id"]), "line-texts")
+    a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
+    near = met.join(a, "a").join(b, "b")
     links = stored(near.where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b"), "line-links")
 
     both = links.union(links.select("b", "a")).join(known.select(F.col("id").alias("b"), F.col("first").alias("near")), "b")
