@@ -1,6 +1,7 @@
 """Repeated lines across documents, small edits included, by a segment-partition edit join.
 
-A line cut into `edits` + 1 segments keeps at least one of them whole under
+Equal lines of any length meet by their hash.  Edited copies are searched for
+among lines long enough to bear an edit.  A line cut into `edits` + 1 segments keeps at least one of them whole under
 that many edits.  So the segments of every line are indexed by line length
 and segment number, and each line looks up its own substrings where a segment
 of an equally long or slightly shorter line could lie.  Lines that meet are
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from adpulse.llm.links import maybe_in, stored
 from adpulse.llm.words import having
 
+_NOT_BLANK = r"\S"
+
 
 def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
     """Where segment `number` of `count` begins in lines of a length (from 0), and its size; the last ones take the rest."""
@@ -27,8 +30,24 @@ def _key(length: Column, number: int, piece: Column) -> Column:
     return F.xxhash64(length, F.lit(number), piece)
 
 
+def _rest_keys(line: Column, length: Column, shorter: int, count: int = 4) -> list[Column]:
+    """What is left of a line without each of `count` segments, as lines `shorter` characters shorter are cut.
+
+    One edit touches one segment, so all the rest is equal.  That tells short
+    lines apart, whose single segments are often just an indent.
+    """
+    out = []
+    for i in range(count):
+        begin, size = _segment(length - shorter, i, count)
+        rest = F.substring(line, F.lit(1), begin), F.substring(line, begin + size + shorter + 1, length)
+        out.append(F.xxhash64((length - shorter).cast("int"), F.lit(i), *rest))
+    return out
+
+
 def index_keys(line: Column, length: Column, edits: int) -> list[Column]:
     """The keys under which a line is found, one per segment."""
+    if edits == 1:
+        return _rest_keys(line, length, 0)
     out = []
     for i in range(edits + 1):
         begin, size = _segment(length, i, edits + 1)
@@ -36,31 +55,33 @@ def index_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return out
 
 
-def probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """The keys under which lines of the same length or up to `edits` shorter may be found.
+def probe_keys(line: Column, length: Column, edits: int, shorter: int) -> list[Column]:
+    """The keys under which lines that are `shorter` characters shorter may be found.
 
     Segment i lies at most i places off, seen from the left, and at most
     `edits` - i off, seen from the right; both must hold.
     """
+    if edits == 1:
+        return _rest_keys(line, length, shorter)
     out = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            begin, size = _segment(length - shorter, i, edits + 1)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                place = begin + shift
-                inside = (place >= 0) & (place + size <= length)
-                out.append(F.when(inside, _key((length - shorter).cast("int"), i, F.substring(line, F.greatest(place, F.lit(0)) + 1, size))))
+    for i in range(edits + 1):
+        begin, size = _segment(length - shorter, i, edits + 1)
+        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
+            place = begin + shift
+            inside = (place >= 0) & (place + size <= length)
+            out.append(F.when(inside, _key((length - shorter).cast("int"), i, F.substring(line, F.greatest(place, F.lit(0)) + 1, size))))
     return out
 
 
-def turned_bits(line: Column, between: str) -> Column:
-    """64 bits of which every part of a line turns one over.
+def edits_borne(length: Column, edits: int, least_chars: int) -> Column:
+    """How many edits a copy of a line may have: `edits` from `least_chars` characters on, fewer in proportion below."""
+    return F.least(F.lit(edits), F.floor(length * edits / max(least_chars, 1)), length - 1).cast("int")
 
-    An edit changes at most two of them where the parts are characters (nothing
-    between), and at most three where they are words, which it may cut or join.
-    """
-    flip = lambda bits, part: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(part), F.lit(64))))
-    return F.aggregate(F.split(line, between), F.lit(0).cast("long"), flip)
+
+def turned_bits(line: Column) -> Column:
+    """64 bits of which every character of a line turns one over, so that an edit changes at most two."""
+    flip = lambda bits, char: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(char), F.lit(64))))
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flip)
 
 
 def _apart(a: str, b: str) -> Column:
@@ -71,8 +92,8 @@ def _bit(value: Column, place: Column) -> Column:
     return F.call_function("shiftright", value, F.greatest(place, F.lit(0))).bitwiseAND(F.lit(1))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two lines differ by at most `edits` inserted, deleted or replaced characters.
+def within_edits(a: Column, b: Column, edits: int, borne: Column | None = None) -> Column:
+    """Whether two lines differ by at most `edits` inserted, deleted or replaced characters, or by `borne` if that is less.
 
     Bits stand for the cells of a band of 2 * edits + 1 diagonals; each
     character of the longer line moves the band by one cell and updates the
@@ -113,43 +134,58 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return F.aggregate(F.sequence(F.lit(0), p["n"] - 1), begin, step, lambda state: state["score"])
 
     near = having(pair, lambda p: F.when(p["n"] - p["m"] > edits, F.lit(edits + 1)).when(p["m"] <= edits, F.levenshtein(a, b)).otherwise(distance(p)))
-    return near <= edits
+    return near <= (edits if borne is None else F.least(F.lit(edits), borne))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 50) -> DataFrame:
-    """A row per line of at least `least_chars` characters in `docs` (doc_id, text), with the lines it repeats.
+    """A row per line of `docs` (doc_id, text) that is not blank, with the lines it repeats.
 
     Returns doc_id, row_key (a hash of doc_id and text), line_no (from 1), the
     place of the first equal line (first_doc_id, first_line_no), links (how many
-    different lines lie within `edits` edits), and kept: false if an earlier
-    line, by doc_id and line_no, is equal or linked.  Null ids come first; null
+    different lines are edited copies), and kept: false if an earlier line, by
+    doc_id and line_no, is equal or linked.  Lines of `least_chars` characters
+    or more are linked by up to `edits` edits, shorter ones by fewer in
+    proportion; the shorter line of a pair decides.  Null ids come first; null
     and empty texts have no lines; rows repeated as a whole are one document.
     Equal lines are told apart from others by 64-bit hashes.
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row_key"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = split.withColumn("length", F.char_length("line")).where(F.col("length") >= max(least_chars, edits + 1)).withColumn("id", F.xxhash64("line"))
-    place = F.struct("doc_id", (F.col("at") + 1).alias("line_no"))
-
-    line, length = F.col("line"), F.col("length")
-    keyed = lines.select("id", place.alias("place"), turned_bits(line, " ").alias("bits"), F.array(*index_keys(line, length, edits)).alias("index"), F.array(*probe_keys(line, length, edits)).alias("probes"))
-    known = stored(keyed.groupBy("id").agg(F.min("place").alias("first"), F.any_value("bits").alias("bits"), F.any_value("index").alias("index"), F.any_value("probes").alias("probes")), "distinct-lines")
-    index = known.select(F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.explode("index").alias("key"))
-    probes = known.select(F.col("id").alias("b"), F.col("bits").alias("b_bits"), F.explode(F.array_compact("probes")).alias("key"))
-    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & (_apart("a_bits", "b_bits") <= 3 * edits))
-    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    met = stored(met, "line-pairs")
-
-    wanted = met.select(F.col("a").alias("id")).union(met.select("b")).distinct()
-    texts = stored(maybe_in(lines.select("id", "line"), "id", wanted).dropDuplicates(["id"]).withColumn("bits", turned_bits(line, "")), "line-texts")
-    a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("bits").alias(f"{x}_bits")) for x in "ab")
-    near = met.join(a, "a").join(b, "b").where(_apart("a_bits", "b_bits") <= 2 * edits)
-    links = stored(near.where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("a", "b"), "line-links")
+    lines = split.where(F.col("line").rlike(_NOT_BLANK)).select(F.xxhash64("line").alias("id"), "row_key", F.struct("doc_id", (F.col("at") + 1).alias("line_no")).alias("place"), "line")
+    borne = lambda length: edits_borne(length, edits, least_chars)
+
+    def index_of(x: Column) -> Column:
+        return F.coalesce(*[F.when(borne(x["length"]) == e, F.array(*index_keys(x["line"], x["length"], e))) for e in range(1, edits + 1)])
+
+    def probes_of(x: Column) -> Column:
+        keys = [F.when(borne(x["length"] - s) == e, F.array(*probe_keys(x["line"], x["length"], e, s))) for e in range(1, edits + 1) for s in range(e + 1)]
+        return F.array_compact(F.flatten(F.array_compact(F.array(*keys))))
+
+    # Inside `having` the many keys don't add up to one generated method, which would be too long for the JVM to compile.
+    measured = F.struct("line", F.char_length("line").alias("length"))
+    distinct = lines.groupBy("id").agg(F.min("place").alias("first"), F.any_value("line").alias("line"))
+    known = stored(distinct.select("id", "first", "line", having(measured, index_of).alias("index"), having(measured, probes_of).alias("probes")), "distinct-lines")
+
+    # Few keys belong to more than one line; only the lines that have them are compared.
+    keys = known.select("id", F.lit(True).alias("indexed"), F.explode("index").alias("key")).union(known.select("id", F.lit(False), F.explode("probes")))
+    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("indexed").alias("indexed")).where("a != b AND indexed").select("key")
+    meeting = stored(maybe_in(keys, "key", stored(shared, "shared-keys")), "meeting-lines")
+    texts = maybe_in(known.select("id", "line"), "id", meeting.select("id"))
+    texts = stored(texts.select("id", "line", borne(F.char_length("line")).alias("borne"), turned_bits(F.col("line")).alias("bits")), "line-texts")
+    sketched = meeting.join(texts.drop("line"), "id")
+    index, probes = (sketched.where(F.col("indexed") == side).select("key", F.col("id").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("borne").alias(f"{x}_borne")) for x, side in (("a", True), ("b", False)))
+    # The indexed line is never the longer one.
+    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & (_apart("a_bits", "b_bits") <= 2 * F.col("a_borne")))
+    met = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+
+    a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("borne").alias(f"{x}_borne")) for x in "ab")
+    near = within_edits(F.col("a_line"), F.col("b_line"), edits, F.least("a_borne", "b_borne"))
+    links = stored(met.join(a, "a").join(b, "b").where(near).select("a", "b"), "line-links")
 
     both = links.union(links.select("b", "a")).join(known.select(F.col("id").alias("b"), F.col("first").alias("near")), "b")
     near = both.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"), F.min("near").alias("near"))
     judged = known.select("id", "first").join(near, "id", "left")
-    found = lines.select("id", "row_key", place.alias("place")).join(judged, "id")
+    found = lines.select("id", "row_key", "place").join(judged, "id")
     # Nothing linked compares as no earlier line.
     kept = (F.col("place") == F.col("first")) & F.coalesce(F.col("first") < F.col("near"), F.lit(True))
     return found.select("place.doc_id", "row_key", "place.line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"),
@@ -157,14 +193,15 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 50) -> Da
 
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
-    """`docs` without the lines that repeat an earlier one; documents with nothing else go.
+    """`docs` without the lines that repeat an earlier one; documents with nothing else but blank lines go.
 
     Other columns stay as they are, and so do documents without such lines.
     """
     gone = repeated_lines(docs, **options).where("NOT kept").groupBy("row_key").agg(F.collect_set("line_no").alias("gone"))
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", text).alias("row_key")).join(gone, "row_key", "left")
-    left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x, i: ~F.array_contains("gone", i + 1)), "\n")
+    staying = lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), "gone"), lambda n: F.get(lines, n - 1))
+    left = F.array_join(having(F.split("doc.text", "\n"), staying), "\n")
     changed = keyed.withColumn("left", F.when(F.col("gone").isNotNull(), left))
-    return changed.where("left IS NULL OR length(trim(left)) > 0").select(
+    return changed.where(F.col("left").isNull() | F.col("left").rlike(_NOT_BLANK)).select(
         *[F.coalesce("left", "doc.text").alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

@@ -94,5 +94,5 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every longer line of the documents with the earlier lines it repeats, up to two edits."""
+    """Every line of the documents with the earlier lines it repeats, up to two edits in longer ones."""
     return line_edits.repeated_lines(read_table(spark, tables_dir, "documents")).drop("row_key")
