@@ -126,7 +126,7 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents that `mix` takes, with the columns of `docs`, in training order; repeated ones come repeatedly.
+    """The documents that `mix` takes, with the columns of `docs` and their position, in training order; repeated ones come repeatedly.
 
     Documents are range-sorted by position: their files, read in order, are the
     training order.  A document that counts only in part is cut after its last
@@ -136,4 +136,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     keyed = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("row_key", F.xxhash64("doc.doc_id", F.coalesce("doc.text", F.lit(""))))
     used = keyed.join(plan, "row_key")
     text = F.when(F.col("copy.words") < F.col("size"), first_words(F.col("doc.text"), F.col("copy.words"))).otherwise(F.col("doc.text"))
-    return used.orderBy("copy.position", "row_key").select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
+    return used.orderBy("copy.position", "row_key").select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns], "copy.position")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from adpulse.llm import curriculum, language, line_edits, line_quality, minmax_dedup, order_minhash, token_files, toxicity, warc, word_table
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score double, label string"
@@ -178,6 +179,21 @@ def test_mix_meets_its_targets(docs, rows):
     assert all(abs(taken[s] - targets[s]) <= 0.5 and targets[s] <= 2 * sizes[s] + 1e-6 for s in sizes)
 
 
+def test_token_ids_keep_the_training_order(spark, docs, tmp_path):
+    path, size = str(tmp_path / "mixed"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(path)
+    mixed = spark.read.parquet(path)
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        encoded = corpus_pipeline.encode(spark, mixed, "").collect()
+    finally:
+        spark.conf.set(size, before)
+    order = [(r.position, r.doc_id) for r in curriculum.mixed_documents(docs).collect()]
+    assert [p for p, _ in order] == sorted(p for p, _ in order) and len({p for p, _ in order}) > 20
+    assert sorted((r.position, r.doc_id) for r in encoded) == sorted(order)
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     pages = [(1, "http://a.example/", "<p>x</p>" * 30), (2, None, "<p>x</p>" * 30), (3, "http://b.example/ c", None), (4, "u", "short")]
     path = str(tmp_path / "warc")
