@@ -79,10 +79,10 @@ def mix(docs: DataFrame, schedules=cycling_schedules, total_share: float = 1.5,
 
     Returns doc_id, row_key, size (words), source_size, target (of the source),
     taken (words, repeats counted) and copies: for each time the document is
-    used, its position in training (0 to 1) and how many of its words count.
+    used, its position in training (0 to 1).
     Documents of a source come in an order given by a hash of id and text, each
-    once before any comes again, until the target is met to the word; the last
-    one may be cut.  `schedules` adds knots to a table of sources.  Null texts
+    once before any comes again, up to the target; the last one is taken whole or
+    not at all, whichever lands nearer.  `schedules` adds knots to a table of sources.  Null texts
     have size 0 and are never taken; equal rows are interchangeable.
     """
     text = F.coalesce("text", F.lit(""))
@@ -101,39 +101,24 @@ def mix(docs: DataFrame, schedules=cycling_schedules, total_share: float = 1.5,
     running = rows.withColumn("before", F.sum("size").over(within) - F.col("size")).join(placed, ["name", "unnamed", "bucket"])
     running = running.withColumn("before", F.col("before") + F.col("before_bucket"))
 
-    def use(turn: Column) -> Column:
+    def position(turn: Column) -> Column:
         begin = F.col("before") + turn * F.col("source_size")
-        words_used = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - begin))
-        return F.struct(time_of(begin / F.greatest(F.col("target"), F.lit(1.0)), F.col("knots")).alias("position"), words_used.alias("words"))
+        # With more than half of a document below the target, taking it lands nearer.
+        taken = (F.col("size") > 0) & (begin + F.col("size") / 2 <= F.col("target"))
+        return F.when(taken, time_of(begin / F.greatest(F.col("target"), F.lit(1.0)), F.col("knots")))
 
-    copies = F.filter(F.array(*[use(F.lit(i)) for i in range(most_repeats)]), lambda c: c["words"] > 0)
-    out = running.withColumn("copies", copies)
-    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda a, c: a + c["words"])
+    out = running.withColumn("copies", F.array_compact(F.array(*[position(F.lit(i)) for i in range(most_repeats)])))
+    taken = F.col("size") * F.size("copies")
     return out.select("doc_id", "row_key", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """A text up to the end of its n-th word."""
-    parts = F.split(F.translate(text, "\t\n\x0b\f\r", "     "), " ")
-    start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).alias("chars"), F.lit(0).alias("end"))
-
-    def step(a: Column, part: Column) -> Column:
-        word = (F.length(part) > 0) & (a["words"] < n)
-        chars = a["chars"] + F.length(part) + 1
-        return F.struct((a["words"] + word.cast("long")).alias("words"), chars.alias("chars"), F.when(word, chars - 1).otherwise(a["end"]).alias("end"))
-
-    return F.substring(text, F.lit(1), F.aggregate(parts, start, step, lambda a: a["end"]))
-
-
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents that `mix` takes, with the columns of `docs` and their position, in training order; repeated ones come repeatedly.
 
     Documents are range-sorted by position: their files, read in order, are the
-    training order.  A document that counts only in part is cut after its last
-    word that counts.
+    training order.
     """
-    plan = mix(docs, **options).where("taken > 0").dropDuplicates(["row_key"]).select("row_key", "size", F.explode("copies").alias("copy"))
+    plan = mix(docs, **options).where("taken > 0").dropDuplicates(["row_key"]).select("row_key", F.explode("copies").alias("position"))
     keyed = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("row_key", F.xxhash64("doc.doc_id", F.coalesce("doc.text", F.lit(""))))
     used = keyed.join(plan, "row_key")
-    text = F.when(F.col("copy.words") < F.col("size"), first_words(F.col("doc.text"), F.col("copy.words"))).otherwise(F.col("doc.text"))
-    return used.orderBy("copy.position", "row_key").select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns], "copy.position")
+    return used.orderBy("position", "row_key").select(*[F.col("doc").getField(c).alias(c) for c in docs.columns], "position")

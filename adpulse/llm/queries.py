@@ -89,7 +89,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the training mix takes, in training order."""
     plan = curriculum.mix(read_table(spark, tables_dir, "documents"))
-    position = F.get("copies", F.lit(0))["position"]
+    position = F.get("copies", F.lit(0))
     return plan.select("doc_id", "size", "source_size", "target", "taken", position.alias("position")).orderBy(F.asc_nulls_last("position"), "doc_id")
 
 

@@ -168,15 +168,21 @@ def test_edited_lines_match_all_pairs(spark):
 
 
 def test_mix_meets_its_targets(docs, rows):
-    sizes, taken, targets = Counter(), Counter(), {}
+    sizes, taken, targets, largest = Counter(), Counter(), {}, Counter()
     for r in curriculum.mix(docs).collect():
         source = rows[r.doc_id][3]
-        assert r.size == len(_words(rows[r.doc_id][1])) and 0 <= r.taken <= 2 * r.size
+        assert r.size == len(_words(rows[r.doc_id][1])) and r.taken in (0, r.size, 2 * r.size)
+        largest[source] = max(largest[source], r.size)
         sizes[source] += r.size
         taken[source] += r.taken
         targets[source] = r.target
     assert abs(sum(targets.values()) - 1.5 * sum(sizes.values())) < 1e-6 * sum(sizes.values())
-    assert all(abs(taken[s] - targets[s]) <= 0.5 and targets[s] <= 2 * sizes[s] + 1e-6 for s in sizes)
+    assert all(abs(taken[s] - targets[s]) <= largest[s] / 2 and targets[s] <= 2 * sizes[s] + 1e-6 for s in sizes)
+
+
+def test_mixed_documents_are_whole(docs, rows):
+    found = curriculum.mixed_documents(docs).collect()
+    assert found and all(r.text == rows[r.doc_id][1] for r in found)
 
 
 def test_token_ids_keep_the_training_order(spark, docs, tmp_path):
