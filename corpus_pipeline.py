@@ -53,13 +53,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document and its position in training, with the tokenizer in the folder that TOKENIZER_DIR names.
+    """Token ids of every document, a digest of the text they decode to and its position in training, with the tokenizer in the folder that TOKENIZER_DIR names.
 
     Encoding deals documents out anew, so the position travels with the id.
     """
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
-    encoded = encode_texts(docs.select(F.struct("doc_id", "position").alias("doc_id"), "text"), definition)
-    return encoded.select("doc_id.doc_id", "doc_id.position", "ids")
+    encoded = encode_texts(docs.select(F.struct("doc_id", "position").alias("doc_id"), "text"), definition, decoded=True)
+    return encoded.select("doc_id.doc_id", "doc_id.position", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -185,7 +185,7 @@ def test_mixed_documents_are_whole(docs, rows):
     assert found and all(r.text == rows[r.doc_id][1] for r in found)
 
 
-def test_token_ids_keep_the_training_order(spark, docs, tmp_path):
+def test_token_ids_keep_the_training_order(spark, docs, definition, tmp_path):
     path, size = str(tmp_path / "mixed"), "spark.sql.execution.arrow.maxRecordsPerBatch"
     corpus_pipeline.mix_sources(spark, docs, "").write.parquet(path)
     mixed = spark.read.parquet(path)
@@ -198,6 +198,9 @@ def test_token_ids_keep_the_training_order(spark, docs, tmp_path):
     order = [(r.position, r.doc_id) for r in curriculum.mixed_documents(docs).collect()]
     assert [p for p, _ in order] == sorted(p for p, _ in order) and len({p for p, _ in order}) > 20
     assert sorted((r.position, r.doc_id) for r in encoded) == sorted(order)
+    ids = spark.createDataFrame([(r.doc_id, r.ids) for r in encoded], "doc_id long, ids binary")
+    texts = {r.doc_id: r.text for r in word_table.decode_texts(ids, definition).collect()}
+    assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in encoded)
 
 
 def test_archives_round_trip_and_salvage(spark, tmp_path):
