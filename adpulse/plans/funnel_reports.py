@@ -59,24 +59,27 @@ def _adset_rows(funnel: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame
 def _network_day_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.coalesce(F.sum("spend"), _zero_spend()).cast(SPEND).alias("spend"),
-        F.coalesce(F.sum(lenient_number("installs")), F.lit(0.0)).cast("bigint").alias("installs"),
+        F.coalesce(F.sum(lenient_number("installs")), F.lit(0.0)).alias("installs"),
     )
 
 
+def _overview_values() -> list[Column | str]:
+    """Installs as a whole number, and cost per install by the sum before it was truncated."""
+    return ["network", "spend", F.col("installs").cast("bigint").alias("installs"), ratio("spend", "installs").alias("cpi")]
+
+
 def network_overview(funnel: DataFrame, day) -> DataFrame:
     """Spend, installs and cost per install per network on day D, then a 'Total' row.
 
     Rows without a network are left out, also from the total.  installs are
-    read leniently, summed and truncated toward zero; cpi is NULL when
-    installs is 0.  Networks come by spend descending, the total last.
+    read leniently, summed and shown truncated toward zero; cpi is spend by the
+    sum before truncation, NULL when that is 0.  Networks come by spend descending, the total last.
     """
     d = as_date(day)
     rows = funnel.where((F.col("date") == F.lit(d)) & F.col("network").isNotNull())
     per_network = _network_day_totals(rows, ["network"])
-    totals = with_total_row(per_network, "network", {"spend": SPEND, "installs": "bigint"})
-    return totals.orderBy("is_total", F.col("spend").desc(), "network").select(
-        "network", "spend", "installs", ratio("spend", "installs").alias("cpi")
-    )
+    totals = with_total_row(per_network, "network", {"spend": SPEND, "installs": "double"})
+    return totals.orderBy("is_total", F.col("spend").desc(), "network").select(*_overview_values())
 
 
 def network_overview_backfill(funnel: DataFrame, start, end) -> DataFrame:
@@ -88,19 +91,15 @@ def network_overview_backfill(funnel: DataFrame, start, end) -> DataFrame:
         per_network.rollup("date", "network")
         .agg(
             F.sum("spend").cast(SPEND).alias("spend"),
-            F.sum("installs").cast("bigint").alias("installs"),
+            F.sum("installs").alias("installs"),
             F.grouping("date").alias("_all_days"),
             F.grouping("network").alias("is_total"),
         )
         .where(F.col("_all_days") == 0)
     )
-    return rolled.orderBy("date", "is_total", F.col("spend").desc(), "network").select(
-        F.col("date").alias("run_date"),
-        F.when(F.col("is_total") == 1, F.lit("Total")).otherwise(F.col("network")).alias("network"),
-        "spend",
-        "installs",
-        ratio("spend", "installs").alias("cpi"),
-    )
+    named = rolled.withColumn("network", F.when(F.col("is_total") == 1, F.lit("Total")).otherwise(F.col("network")))
+    return named.orderBy("date", "is_total", F.col("spend").desc(), "network").select(
+        F.col("date").alias("run_date"), *_overview_values())
 
 
 # ---------------------------------------------------------------- matured cohort

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import parse_iso_date
-from adpulse.functions.numbers import decimal_text, integer_text
+from adpulse.functions.numbers import decimal_text
 from adpulse.operators.fetches import FETCH_KEYS, REPORT_KEYS, assess_fetches
 from adpulse.sources.payloads import (
     DIGITAL_TURBINE_COUNTRY_FIELDS,
@@ -27,11 +27,13 @@ from adpulse.sources.payloads import (
     IRON_SOURCE_CHILD_FIELDS,
     data_records,
     envelope_records,
+    grouped_count,
     integer_id_text,
     leaf_text,
     page_status,
     parsed,
     performance_records,
+    record_count,
     typed_leaf,
 )
 
@@ -130,7 +132,7 @@ def normalize_pinsight(payloads: DataFrame) -> DataFrame:
     cost_text = leaf_text(F.col("r"), "cost")
     conv_text = leaf_text(F.col("r"), "conversions")
     cost = decimal_text(F.regexp_replace(cost_text, r"[$,]", ""), "decimal(18,4)")
-    conversions = integer_text(F.regexp_replace(conv_text, ",", ""))
+    conversions = grouped_count(F.col("r"), "conversions")
     error = F.when(cost_text.isNotNull() & cost.isNull(), F.lit("bad_cost")).when(
         conv_text.isNotNull() & conversions.isNull(), F.lit("bad_conversions")
     )
@@ -155,10 +157,9 @@ def payload_records(payloads: DataFrame) -> DataFrame:
 
 def page_checks(payloads: DataFrame) -> DataFrame:
     """Per landed page, judged alone: status and top-level record count (NULL unless 'ok')."""
-    recs = envelope_records(F.col("v"), F.col("network"))
-    checked = parsed(payloads).select(
-        *[c for c in payloads.columns if c != "body"], page_status(F.col("v"), recs, F.col("body")).alias("status"),
-        F.size(recs).alias("_n"),
+    counted = parsed(payloads).withColumn("_n", record_count(F.col("v"), F.col("body"), F.col("network")))
+    checked = counted.select(
+        *[c for c in payloads.columns if c != "body"], page_status(F.col("v"), F.col("body"), F.col("_n")).alias("status"), "_n",
     )
     return checked.withColumn(
         "records", F.when(F.col("status") == "ok", F.col("_n")).cast("bigint")
@@ -173,7 +174,6 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("copies"),
         F.max((F.col("status") == "malformed").cast("int")).alias("malformed"),
-        F.max((F.col("status") == "too_large").cast("int")).alias("too_large"),
         F.max((F.col("status") == "no_records_key").cast("int")).alias("no_key"),
         F.min_by("_records", "delivery_id").alias("records"),
     )
@@ -181,13 +181,11 @@ def payload_validation(payloads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         (F.sum("copies") - F.count(F.lit(1))).alias("duplicate_pages"),
         F.max("malformed").alias("malformed"),
-        F.max("too_large").alias("too_large"),
         F.max("no_key").alias("no_key"),
         F.sum("records").alias("records"),
     )
     status = (
         F.when(F.col("malformed") == 1, F.lit("malformed"))
-        .when(F.col("too_large") == 1, F.lit("too_large"))
         .when(F.col("no_key") == 1, F.lit("no_records_key"))
         .when(F.col("records") == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))

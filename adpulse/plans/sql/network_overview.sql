@@ -7,12 +7,12 @@ WITH r AS (
   WHERE date = DATE '${day}' AND network IS NOT NULL
 ), per AS (
   SELECT network, CAST(coalesce(sum(spend), 0) AS DECIMAL(28,2)) AS spend,
-         CAST(trunc(coalesce(sum(inst), 0)) AS BIGINT) AS installs
+         coalesce(sum(inst), 0) AS installs
   FROM r GROUP BY network
 ), t AS (
   SELECT network, spend, installs, 0 AS is_total FROM per
   UNION ALL
-  SELECT 'Total', CAST(sum(spend) AS DECIMAL(28,2)), CAST(sum(installs) AS BIGINT), 1 FROM per HAVING count(*) > 0
+  SELECT 'Total', CAST(sum(spend) AS DECIMAL(28,2)), sum(installs), 1 FROM per HAVING count(*) > 0
 )
-SELECT network, spend, installs, CAST(spend AS DOUBLE) / NULLIF(installs, 0) AS cpi
+SELECT network, spend, CAST(trunc(installs) AS BIGINT) AS installs, CAST(spend AS DOUBLE) / NULLIF(t.installs, 0) AS cpi
 FROM t ORDER BY is_total, spend DESC, network

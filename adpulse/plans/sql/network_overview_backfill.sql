@@ -7,11 +7,11 @@ WITH r AS (
   WHERE date BETWEEN DATE '${start}' AND DATE '${end}' AND network IS NOT NULL
 ), per AS (
   SELECT date, network, CAST(coalesce(sum(spend), 0) AS DECIMAL(28,2)) AS spend,
-         CAST(trunc(coalesce(sum(inst), 0)) AS BIGINT) AS installs
+         coalesce(sum(inst), 0) AS installs
   FROM r GROUP BY date, network
 ), t AS (
   SELECT date, network, spend, installs FROM per
   UNION ALL
-  SELECT date, 'Total', CAST(sum(spend) AS DECIMAL(28,2)), CAST(sum(installs) AS BIGINT) FROM per GROUP BY date
+  SELECT date, 'Total', CAST(sum(spend) AS DECIMAL(28,2)), sum(installs) FROM per GROUP BY date
 )
-SELECT date AS run_date, network, spend, installs, CAST(spend AS DOUBLE) / NULLIF(installs, 0) AS cpi FROM t
+SELECT date AS run_date, network, spend, CAST(trunc(installs) AS BIGINT) AS installs, CAST(spend AS DOUBLE) / NULLIF(t.installs, 0) AS cpi FROM t

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.numbers import decimal_text, integer_text
+from adpulse.functions.numbers import decimal_text, integer_text, parse_grouped_integer
 
 PERFORMANCE_NETWORK = "digital_turbine"
 
@@ -66,13 +66,26 @@ DIGITAL_TURBINE_COUNTRY_FIELDS = [
 
 
 def parsed(payloads: DataFrame, column: str = "v") -> DataFrame:
-    """The pages with their body parsed to a VARIANT (NULL when the body is not valid JSON).
+    """The pages with their body parsed to a VARIANT (NULL when the body is not one JSON value and nothing else).
 
-    An object may repeat a key, as JSON allows; the last value counts.  That is
-    a setting of the session, which this turns on.
+    Spark's parser stops after the first value, so a body is parsed as the only
+    element of a list and as the value of an object: text after it cannot close
+    both.  An object may repeat a key, as JSON allows; the last value counts.
+    That is a setting of the session, which this turns on.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return payloads.withColumn(column, F.try_parse_json("body"))
+    listed, valued = F.try_parse_json(_in_list("body")), F.try_parse_json(_in_object("body"))
+    values = payloads.withColumn("_values", F.try_variant_get(listed, "$", "array<variant>"))
+    alone = (F.size("_values") == 1) & valued.isNotNull()
+    return values.withColumn(column, F.when(alone, F.get("_values", F.lit(0)))).drop("_values")
+
+
+def _in_list(body: Column | str) -> Column:
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
+def _in_object(body: Column | str) -> Column:
+    return F.concat(F.lit('{"v":'), body, F.lit("}"))
 
 
 def leaf_text(record: Column, name: str) -> Column:
@@ -86,10 +99,22 @@ def typed_leaf(record: Column, name: str, kind: str) -> Column:
     if kind == "text":
         return text
     if kind == "bigint":
-        return integer_text(text)
+        return F.coalesce(integer_text(text), whole_number(record, name))
     return decimal_text(text, kind)
 
 
+def whole_number(record: Column, name: str) -> Column:
+    """A JSON number such as 1e3 or 12.0 by its value; NULL for a fraction and for any other leaf, text included."""
+    kind = F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
+    value = F.try_variant_get(record, f"$.{name}", "double")
+    return F.when(kind.rlike("^(FLOAT|DOUBLE|DECIMAL)") & (value == F.floor(value)), F.try_variant_get(record, f"$.{name}", "bigint"))
+
+
+def grouped_count(record: Column, name: str) -> Column:
+    """A count leaf that may be text with thousands separators."""
+    return F.coalesce(parse_grouped_integer(leaf_text(record, name)), whole_number(record, name))
+
+
 def leaf_is_bad_number(record: Column, name: str, kind: str) -> Column:
     """True when a numeric leaf is present but is not a number of its kind."""
     text = leaf_text(record, name)
@@ -98,7 +123,7 @@ def leaf_is_bad_number(record: Column, name: str, kind: str) -> Column:
 
 def integer_id_text(record: Column, name: str) -> Column:
     """An integer id leaf as the integer's decimal text."""
-    return integer_text(leaf_text(record, name)).cast("string")
+    return typed_leaf(record, name, "bigint").cast("string")
 
 
 def data_records(v: Column) -> Column:
@@ -126,15 +151,23 @@ def too_large(v: Column, body: Column) -> Column:
     Only long bodies without a parsed value are looked at a second time.
     """
     suspect = v.isNull() & (F.octet_length(body) > VARIANT_SURE_BYTES)
-    return F.when(suspect, F.get_json_object(body, "$").isNotNull()).otherwise(F.lit(False))
+    valid = (F.json_array_length(_in_list(body)) == 1) & F.json_object_keys(_in_object(body)).isNotNull()
+    return F.when(suspect, F.coalesce(valid, F.lit(False))).otherwise(F.lit(False))
+
+
+def record_count(v: Column, body: Column, network: Column) -> Column:
+    """How many top-level records a page has, whatever its size; NULL without the network's envelope key."""
+    key = F.when(network == F.lit(PERFORMANCE_NETWORK), F.get_json_object(body, "$.performance")).otherwise(F.get_json_object(body, "$.data"))
+    counted = F.coalesce(F.json_array_length(key), F.when((network == F.lit(PERFORMANCE_NETWORK)) & key.startswith("{"), F.lit(1)))
+    records = envelope_records(v, network)
+    return F.when(records.isNotNull(), F.size(records)).when(too_large(v, body), counted)
 
 
-def page_status(v: Column, records: Column, body: Column) -> Column:
-    """'too_large', 'malformed', 'no_records_key', 'empty' or 'ok' for one page."""
+def page_status(v: Column, body: Column, records: Column) -> Column:
+    """'malformed', 'no_records_key', 'empty' or 'ok' for one page with that many records."""
     return (
-        F.when(too_large(v, body), F.lit("too_large"))
-        .when(v.isNull(), F.lit("malformed"))
+        F.when(v.isNull() & ~too_large(v, body), F.lit("malformed"))
         .when(records.isNull(), F.lit("no_records_key"))
-        .when(F.size(records) == 0, F.lit("empty"))
+        .when(records == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )

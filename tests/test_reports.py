@@ -182,7 +182,7 @@ def test_date_filter_reaches_scan_and_no_python(spark, sf001):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]),
                           st.integers(min_value=-500, max_value=5000),
-                          st.sampled_from(["1", "2.0", " 3 ", "n/a", "", None, "1,000"])),
+                          st.sampled_from(["1", "2.5", " 3 ", "n/a", "", None, "1,000"])),
                 min_size=1, max_size=12))
 def test_overview_total_is_sum_of_networks(spark, rows):
     df = funnel(spark, [(D, n, "c", "s", Decimal(cents) / 100, inst) for n, cents, inst in rows])
@@ -193,7 +193,16 @@ def test_overview_total_is_sum_of_networks(spark, rows):
         return
     total = out[-1]
     assert total.network == "Total"
-    assert total.spend == sum(r.spend for r in networks) and total.installs == sum(r.installs for r in networks)
+    counts = {"1": 1, "2.5": 2.5, " 3 ": 3}
+    assert total.spend == sum(r.spend for r in networks)
+    assert total.installs == int(sum(counts.get(inst, 0) for n, _, inst in rows if n is not None))
+
+
+def test_overview_cost_per_install_uses_the_sum_before_truncation(spark):
+    df = funnel(spark, [(D, n, "c", "s", Decimal(3), "1.5") for n in "ab"])
+    want = [("a", 3, 1, 2.0), ("b", 3, 1, 2.0), ("Total", 6, 3, 2.0)]
+    assert [tuple(r) for r in fr.network_overview(df, D).collect()] == want
+    assert [tuple(r)[1:] for r in fr.network_overview_backfill(df, D, D).collect()] == want
 
 
 def test_ranked_backfill_limits_each_partition_before_the_shuffle(spark, sf001):
