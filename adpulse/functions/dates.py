@@ -29,17 +29,7 @@ def day_window(day, first_offset: int, last_offset: int) -> tuple[_dt.date, _dt.
     return d + _dt.timedelta(days=first_offset), d + _dt.timedelta(days=last_offset)
 
 
-def in_window(c: Column | str, first: _dt.date, last: _dt.date) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.between(F.lit(first), F.lit(last))
-
-
 def parse_iso_date(c: Column | str) -> Column:
     """'yyyy-MM-dd' text to a date; NULL when the text is not such a date."""
     col = F.col(c) if isinstance(c, str) else c
     return F.try_to_date(col, "yyyy-MM-dd")
-
-
-def date_range(start, end) -> list[_dt.date]:
-    s, e = as_date(start), as_date(end)
-    return [s + _dt.timedelta(days=i) for i in range((e - s).days + 1)]

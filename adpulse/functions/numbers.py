@@ -63,28 +63,36 @@ def lenient_number(c: Column | str) -> Column:
     return _finite(value)
 
 
-def strict_integer_or_fail(c: Column | str, what: str) -> Column:
-    """Text to bigint; the job fails on any non-NULL text that is not an integer."""
+def strict_integer(c: Column | str) -> Column:
+    """Text to bigint; NULL for text that is not an integer, white space aside."""
+    c = _col(c)
+    return F.when(c.rlike(PADDED_INTEGER_PATTERN), _strip(c).try_cast("bigint"))
+
+
+def strict_real(c: Column | str) -> Column:
+    """Text read as a 32-bit float (returned as double); NULL for text that is not a number."""
+    c = _col(c)
+    return _finite(F.when(c.rlike(LENIENT_PATTERN), _strip(c).try_cast("float").cast("double")))
+
+
+def _or_fail(c: Column | str, value: Column, kind: str, complaint: str) -> Column:
     c = _col(c)
-    value = F.when(c.rlike(PADDED_INTEGER_PATTERN), _strip(c).try_cast("bigint"))
     return (
-        F.when(c.isNull(), F.lit(None).cast("bigint"))
+        F.when(c.isNull(), F.lit(None).cast(kind))
         .when(value.isNotNull(), value)
-        .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: '"), c, F.lit("'"))))
-        .cast("bigint")
+        .otherwise(F.raise_error(F.concat(F.lit(f"{complaint}: '"), c, F.lit("'"))))
+        .cast(kind)
     )
 
 
+def strict_integer_or_fail(c: Column | str, what: str) -> Column:
+    """Text to bigint; the job fails on any non-NULL text that is not an integer."""
+    return _or_fail(c, strict_integer(c), "bigint", f"{what} is not an integer")
+
+
 def strict_real_or_fail(c: Column | str, what: str) -> Column:
     """Text read as a 32-bit float (returned as double); the job fails on bad text."""
-    c = _col(c)
-    value = _finite(F.when(c.rlike(LENIENT_PATTERN), _strip(c).try_cast("float").cast("double")))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(value.isNotNull(), value)
-        .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not a number: '"), c, F.lit("'"))))
-        .cast("double")
-    )
+    return _or_fail(c, strict_real(c), "double", f"{what} is not a number")
 
 
 def integer_text(c: Column | str) -> Column:

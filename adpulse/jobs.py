@@ -12,6 +12,7 @@ tables cover (January to March 2024):
   the KPI table;
 * 2024-03-10 for the KPI granularities, whose day-27 cohort is known for the
   first days of its window and not yet for the last;
+* 2024-03-01 for the estimate of final spend, so that the rows that arrived later can be compared;
 * 2024-01-26 ... 2024-02-19 for backfills: every run date whose matured
   window is complete and clean.
 """
@@ -22,9 +23,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans import display, funnel_reports as fr, kpi, audits, payload_reports, tsv_jobs
+from adpulse.functions.dates import as_date
+from adpulse.plans import (
+    activity_summaries, audits, display, forecasts, funnel_repair, funnel_reports as fr, kpi, payload_history, payload_reports, spend_changes, tsv_jobs,
+)
 from adpulse.session import scratch_dir
-from adpulse.sources.sinks import write_csv_extract
+from adpulse.sources.sinks import write_csv_extract, write_partitioned
 from adpulse.sources.tables import (
     FUNNEL,
     KPI_SEGMENTS,
@@ -42,6 +46,7 @@ DAILY_REPORT_DAY = _dt.date(2024, 2, 13)
 MATURED_REPORT_DAY = _dt.date(2024, 3, 31)
 ADSET_REPORT_DAY = _dt.date(2024, 2, 20)
 KPI_REPORT_DAY = _dt.date(2024, 3, 31)
+ESTIMATE_DAY = _dt.date(2024, 3, 1)
 KPI_GRANULARITY_DAY = _dt.date(2024, 3, 10)
 BACKFILL_START = _dt.date(2024, 1, 26)
 BACKFILL_END = _dt.date(2024, 2, 19)
@@ -306,3 +311,56 @@ def report_restatement(spark, tables_dir, report_time="12:30"):
 
 def load_status_log(spark, tables_dir):
     return audits.load_status_log(read_table(spark, tables_dir, LOAD_RUNS))
+
+
+# ---------------------------------------------------------------- forecasts and causes
+
+
+def cohort_revenue_forecast(spark, tables_dir):
+    return forecasts.cohort_revenue_forecast(_kpi(spark, tables_dir))
+
+
+def final_spend_estimate(spark, tables_dir, day=ESTIMATE_DAY, horizon=28):
+    return forecasts.final_spend_estimate(_funnel(spark, tables_dir), day, horizon)
+
+
+def unusual_spend(spark, tables_dir, weeks=8, k=5):
+    return spend_changes.unusual_spend(_funnel(spark, tables_dir), weeks, k)
+
+
+def cpi_change_effects(spark, tables_dir, day=DAILY_REPORT_DAY):
+    return spend_changes.cpi_change_effects(_funnel(spark, tables_dir), day)
+
+
+def adset_expected_return(spark, tables_dir, day=ADSET_REPORT_DAY, ltv_factor=fr.ADSET_LTV_FACTOR):
+    return spend_changes.adset_expected_return(_funnel(spark, tables_dir), day, ltv_factor)
+
+
+# ---------------------------------------------------------------- histories, repairs and summaries
+
+
+def payload_field_history(spark, tables_dir):
+    return payload_history.payload_field_history(_payloads(spark, tables_dir))
+
+
+def campaign_name_history(spark, tables_dir):
+    return payload_history.campaign_name_history(_payloads(spark, tables_dir))
+
+
+def restore_missing_networks(spark, tables_dir, out_dir=None):
+    """Campaigns whose rows lack a network; the repaired funnel is written under ``out_dir`` by date."""
+    funnel = _funnel(spark, tables_dir)
+    found = funnel_repair.missing_networks(funnel)
+    write_partitioned(funnel_repair.restored_funnel(funnel, found), out_dir or scratch_dir(spark, "restored_funnel"))
+    return found
+
+
+def adset_activity_ranges(spark, tables_dir, ranges=None, summaries_dir=None):
+    """Activity per date range, a list of (first, last) or by default the 28 days up to every date."""
+    root = summaries_dir or scratch_dir(spark, "adset_activity")
+    funnel = _funnel(spark, tables_dir)
+    activity_summaries.store_daily_activity(spark, funnel, f"{root}/daily", f"{root}/staging")
+    stored = spark.read.schema(activity_summaries.SUMMARY_SCHEMA).parquet(f"{root}/daily")
+    wanted = (spark.createDataFrame([(as_date(a), as_date(b)) for a, b in ranges], "range_start date, range_end date") if ranges
+              else activity_summaries.trailing_ranges(funnel.select("date")))
+    return activity_summaries.activity_in_ranges(stored, wanted)

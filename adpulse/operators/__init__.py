@@ -6,7 +6,6 @@ from adpulse.operators.shapes import (
     top_k,
     top_k_per,
     calendar_rollup,
-    repeated_rows,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "top_k",
     "top_k_per",
     "calendar_rollup",
-    "repeated_rows",
 ]

@@ -14,8 +14,6 @@ the heavy input is scanned once and shuffled at most once on the group keys:
   its rows into a single sort.
 * ``calendar_rollup`` stacks daily, weekly and monthly rows through one
   explode and one aggregation instead of three scans and a union.
-* ``repeated_rows`` groups on every column once (NULLs equal), which is
-  how exact repeats are counted without a self-join.
 """
 
 from __future__ import annotations
@@ -117,13 +115,3 @@ def calendar_rollup(
     return exploded.groupBy(
         F.col("_k.d").alias(date_col), F.col("_k.g").alias(granularity_col)
     ).agg(*aggs)
-
-
-def repeated_rows(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Per group: rows, distinct rows (all columns compared, NULLs equal) and repeats."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy(*group_cols).agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
-    )

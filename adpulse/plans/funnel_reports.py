@@ -46,7 +46,7 @@ def _in_days(first: _dt.date, last: _dt.date) -> Column:
     return F.col("date").between(F.lit(first), F.lit(last))
 
 
-def _adset_rows(funnel: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+def adset_rows(funnel: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
     """Funnel rows of the window with a network and campaign; a missing ad set is '-'."""
     return funnel.where(
         _in_days(first, last) & F.col("network").isNotNull() & F.col("campaign_name").isNotNull()
@@ -179,7 +179,7 @@ def spend_movers(funnel: DataFrame, day, k: int = 10) -> DataFrame:
     """
     d = as_date(day)
     prev_day = d - _dt.timedelta(days=1)
-    rows = _adset_rows(funnel, prev_day, d).withColumn("_s", F.coalesce(F.col("spend"), _zero_spend()))
+    rows = adset_rows(funnel, prev_day, d).withColumn("_s", F.coalesce(F.col("spend"), _zero_spend()))
     grouped = rows.groupBy(*ADSET_KEYS).agg(
         F.sum(F.when(F.col("date") == F.lit(prev_day), F.col("_s"))).cast(SPEND).alias("spend_prev"),
         F.sum(F.when(F.col("date") == F.lit(d), F.col("_s"))).cast(SPEND).alias("spend_curr"),
@@ -191,7 +191,7 @@ def spend_movers(funnel: DataFrame, day, k: int = 10) -> DataFrame:
 def spend_movers_backfill(funnel: DataFrame, start, end, k: int = 10) -> DataFrame:
     """spend_movers for every run date in [start, end], ranked 1..k within each run date."""
     s, e = as_date(start), as_date(end)
-    rows = _adset_rows(funnel, s - _dt.timedelta(days=1), e).withColumn(
+    rows = adset_rows(funnel, s - _dt.timedelta(days=1), e).withColumn(
         "_s", F.coalesce(F.col("spend"), _zero_spend())
     )
     daily = rows.groupBy("date", *ADSET_KEYS).agg(F.sum("_s").alias("_s"))
@@ -241,7 +241,7 @@ def _adset_metrics(sums: DataFrame, ltv_factor: float) -> DataFrame:
 def adset_roas_table(funnel: DataFrame, day, ltv_factor: float = ADSET_LTV_FACTOR) -> DataFrame:
     """Spend, installs, cost per install and predicted return of every ad set over D-14 ... D-6."""
     first, last = day_window(day, -14, -6)
-    metrics = _adset_metrics(_adset_sums(_adset_rows(funnel, first, last), ADSET_KEYS), ltv_factor)
+    metrics = _adset_metrics(_adset_sums(adset_rows(funnel, first, last), ADSET_KEYS), ltv_factor)
     return metrics.select(*ADSET_KEYS, "spend", "installs", "predicted_value", "cpi", "ultv", "roas")
 
 
@@ -267,8 +267,18 @@ def worst_adsets(funnel: DataFrame, day, k: int = 10, min_installs: float = 30,
 def best_adsets_backfill(funnel: DataFrame, start, end, k: int = 10, min_installs: float = 30,
                          ltv_factor: float = ADSET_LTV_FACTOR) -> DataFrame:
     """best_adsets for every run date in [start, end], each run date ranked on its own."""
+    return _ranked_adsets_backfill(funnel, start, end, k, min_installs, ltv_factor, best=True)
+
+
+def worst_adsets_backfill(funnel: DataFrame, start, end, k: int = 10, min_installs: float = 30,
+                          ltv_factor: float = ADSET_LTV_FACTOR) -> DataFrame:
+    """worst_adsets for every run date in [start, end], each run date ranked on its own."""
+    return _ranked_adsets_backfill(funnel, start, end, k, min_installs, ltv_factor, best=False)
+
+
+def _ranked_adsets_backfill(funnel, start, end, k, min_installs, ltv_factor, best: bool) -> DataFrame:
     s, e = as_date(start), as_date(end)
-    rows = _adset_rows(funnel, s - _dt.timedelta(days=14), e - _dt.timedelta(days=6))
+    rows = adset_rows(funnel, s - _dt.timedelta(days=14), e - _dt.timedelta(days=6))
     daily = _adset_sums(rows, ["date", *ADSET_KEYS])
     per_run = expand_to_run_dates(daily, "date", -14, -6, s, e).groupBy("run_date", *ADSET_KEYS).agg(
         F.sum("spend").alias("spend"),
@@ -276,7 +286,8 @@ def best_adsets_backfill(funnel: DataFrame, start, end, k: int = 10, min_install
         F.sum("predicted_value").alias("predicted_value"),
     )
     metrics = _adset_metrics(per_run, ltv_factor).where(F.col("installs") > F.lit(min_installs))
-    ranked = top_k_per(metrics, ["run_date"], [F.col("roas").desc(), *[F.col(c).asc() for c in ADSET_KEYS]], k)
+    roas = F.col("roas").desc() if best else F.col("roas").asc()
+    ranked = top_k_per(metrics, ["run_date"], [roas, *[F.col(c).asc() for c in ADSET_KEYS]], k)
     return ranked.select(
         "run_date", F.col("rank").cast("int").alias("rank"), *ADSET_KEYS, "spend", "cpi", "ultv", "roas"
     ).orderBy("run_date", "rank")
@@ -292,7 +303,7 @@ def adset_spend_pivot(funnel: DataFrame, day, days: int = 15) -> DataFrame:
     The day columns are fixed by the run date, so no value-discovery job runs.
     """
     d = as_date(day)
-    rows = _adset_rows(funnel, d - _dt.timedelta(days=days - 1), d).withColumn(
+    rows = adset_rows(funnel, d - _dt.timedelta(days=days - 1), d).withColumn(
         "_s", F.coalesce(F.col("spend"), _zero_spend())
     )
     cols = [

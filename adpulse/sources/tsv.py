@@ -103,8 +103,3 @@ def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] = STATS_FACE
         *[F.when(F.col("error").isNull(), F.col(name)).alias(name) for name, _ in layout],
         "error",
     )
-
-
-def raw_first_field(line: Column) -> Column:
-    """The first field's text, used to route a line to its date."""
-    return field_value(F.get(split_fields(line), 0))

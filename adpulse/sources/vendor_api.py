@@ -11,14 +11,9 @@ All pages of one fetch share ``fetched_at``.  Fetches run on the executors in
 parallel; a retried task simply fetches again, and later loads keep the
 newest good fetch, so repeats are harmless.
 
-Transports are pluggable through the ``transport`` option:
-
-* ``http``: GET requests with each network's date parameters.  Credentials
-  are read on the executor from environment variables whose *names* are
-  given as options, so secrets never appear in plans or logs.
-* ``replay``: bodies stored as files under ``replay_root`` in the layout
-  ``network=<n>/account=<a>/report_date=<yyyy-MM-dd>/page=<p>/<file>``, for
-  tests and re-runs without network access.
+Pages come by GET requests with each network's date parameters.  Credentials
+are read on the executor from environment variables whose *names* are given as
+options, so secrets never appear in plans or logs.
 """
 
 from __future__ import annotations
@@ -33,12 +28,10 @@ import urllib.request
 from collections.abc import Iterator
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from adpulse.schemas import PAYLOAD_SCHEMA
-from adpulse.sources.sinks import append_rows
-from adpulse.streaming.sinks import ensure_table, read_table
+from adpulse.sources.landing import land_pages
 
 SOURCE_NAME = "vendor_reports"
 SCHEMA = "network string, account string, report_date date, page int, fetched_at timestamp_ntz, body string"
@@ -109,33 +102,8 @@ class HttpTransport:
             return resp.read().decode("utf-8")
 
 
-class ReplayTransport:
-    def __init__(self, options: dict[str, str]):
-        self.root = options["replay_root"].removeprefix("file:")
-
-    def _dir(self, parent: str, key: str, value: str) -> str | None:
-        if not os.path.isdir(parent):
-            return None
-        for name in os.listdir(parent):
-            k, _, v = name.partition("=")
-            if k == key and urllib.parse.unquote(v) == value:
-                return os.path.join(parent, name)
-        return None
-
-    def fetch(self, network, account, day, page, successor):
-        folder = self.root
-        for key, value in (("network", network), ("account", account), ("report_date", day), ("page", str(page))):
-            folder = self._dir(folder, key, value)
-            if folder is None:
-                return None
-        parts = sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
-        if not parts:
-            return None
-        with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
-            return fh.read().rstrip("\n")
-
-
-TRANSPORTS = {"http": HttpTransport, "replay": ReplayTransport}
+# Further transports may be added under a name of their own.
+TRANSPORTS = {"http": HttpTransport}
 
 
 class VendorReportReader(DataSourceReader):
@@ -204,14 +172,5 @@ def fetch_reports(spark: SparkSession, requests: list[tuple[str, str, _dt.date]]
 
 
 def land_reports(spark: SparkSession, requests: list[tuple[str, str, _dt.date]], landing_path: str, **options: str) -> DataFrame:
-    """Fetch reports and append their pages to the Parquet table at ``landing_path``; returns that table.
-
-    Every page gets a delivery_id above all ids landed before, so runs that
-    land pages in one table must follow each other.
-    """
-    ensure_table(spark, landing_path, PAYLOAD_SCHEMA, None)
-    landed = read_table(spark, landing_path, PAYLOAD_SCHEMA)
-    last = landed.agg(F.max("delivery_id")).first()[0] or 0
-    pages = fetch_reports(spark, requests, **options).withColumn("delivery_id", F.monotonically_increasing_id() + F.lit(last + 1))
-    append_rows(pages.select(*[F.col(f.name).cast(f.dataType) for f in PAYLOAD_SCHEMA.fields]), landing_path)
-    return read_table(spark, landing_path, PAYLOAD_SCHEMA)
+    """Fetch reports and append their pages to the Parquet table at ``landing_path``; returns that table."""
+    return land_pages(spark, fetch_reports(spark, requests, **options), landing_path)

@@ -31,7 +31,8 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        # Sums that cancel out leave different remainders.
+        return float(f"{v:.9g}") if abs(v) > 1e-12 else 0.0
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if isinstance(v, _dt.datetime):

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 import os
+import urllib.parse
 from decimal import Decimal
 
 import duckdb
@@ -17,7 +18,7 @@ from adpulse.plans import audits
 from adpulse.schemas import STATS_FACEBOOK_SCHEMA
 from adpulse.sources.sinks import read_tsv, write_tsv
 from adpulse.sources.tsv import parse_lines
-from adpulse.sources.vendor_api import fetch_reports, next_page
+from adpulse.sources.vendor_api import fetch_reports, next_page, request_params
 
 
 def test_cpi_quantiles_within_rank_error(spark, sf001):
@@ -82,24 +83,23 @@ def test_daily_report_sections_match_reports(spark, sf001, scratch):
 
 
 def test_vendor_fetch_follows_pages(spark, scratch):
-    # Made-up report bodies for the test, laid out as the replay transport reads them.
-    root = f"{scratch}/replay"
+    """Made-up report bodies, stored as files whose names are the requests."""
+    day = dt.date(2024, 1, 28)
     bodies = {
-        ("facebook", "act_9", "2024-01-28", 1): json.dumps({"data": [{"ad_id": "1"}], "paging": {"cursors": {"after": "x"}}}),
-        ("facebook", "act_9", "2024-01-28", 2): json.dumps({"data": [{"ad_id": "2"}]}),
-        ("pinsight", "pi/1", "2024-01-28", 1): json.dumps({"data": [{"cost": "$1.00"}]}),
+        ("facebook", "act_9", 1): json.dumps({"data": [{"ad_id": "1"}], "paging": {"cursors": {"after": "x"}}}),
+        ("facebook", "act_9", 2): json.dumps({"data": [{"ad_id": "2"}]}),
+        ("pinsight", "pi", 1): json.dumps({"data": [{"cost": "$1.00"}]}),
     }
-    for (n, a, d, p), b in bodies.items():
-        folder = os.path.join(root, f"network={n}", f"account={a.replace('/', '%2F')}", f"report_date={d}", f"page={p}")
-        os.makedirs(folder)
-        open(os.path.join(folder, "part-0.txt"), "w").write(b)
-    requests = [("facebook", "act_9", dt.date(2024, 1, 28)), ("pinsight", "pi/1", dt.date(2024, 1, 28)),
-                ("iron_source", "ir", dt.date(2024, 1, 28))]
-    got = fetch_reports(spark, requests, transport="replay", replay_root=root).collect()
-    assert sorted((r.network, r.account, r.page, r.body) for r in got) == sorted(
-        (n, a, p, b) for (n, a, d, p), b in bodies.items())
+    for (network, account, page), text in bodies.items():
+        secret = {"facebook": {"access_token": ""}, "pinsight": {"api_key": ""}}[network]
+        params = secret | request_params(network, account, day.isoformat()) | ({"after": "x"} if page == 2 else {})
+        name = urllib.parse.unquote(f"{network}-{account}?{urllib.parse.urlencode(params)}")
+        open(os.path.join(scratch, name), "w").write(text)
+    urls = {f"{n}.url": f"file://{scratch}/{n}-{{account}}" for n in ("facebook", "pinsight")}
+    got = fetch_reports(spark, [("facebook", "act_9", day), ("pinsight", "pi", day)], **urls).collect()
+    assert {(r.network, r.account, r.page): r.body for r in got} == bodies and len(got) == 3
     assert len({r.fetched_at for r in got if r.network == "facebook"}) == 1
-    assert next_page(bodies[("facebook", "act_9", "2024-01-28", 1)]) == "x"
+    assert next_page(bodies["facebook", "act_9", 1]) == "x"
 
 
 def test_tsv_export_round_trip_at_scale(spark, sf001, scratch):
