@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adpulse.llm import curriculum, language, line_edits, line_quality, minmax_dedup, order_minhash, token_files, toxicity, warc, word_table
+from adpulse.llm import curriculum, embedding_dedup, infill, language, line_edits, line_quality, minmax_dedup, order_minhash, token_files, toxicity, warc, word_table
 from adpulse.session import scratch_dir
 from adpulse.sources.tables import read_table
 
@@ -96,3 +96,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the documents with the earlier lines it repeats, up to two edits in longer ones."""
     return line_edits.repeated_lines(read_table(spark, tables_dir, "documents")).drop("row_key")
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle example, and digests of the example and of the text restored from it."""
+    made = infill.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95, and which one of each stays."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
