@@ -74,6 +74,51 @@ def cycling_schedules(sources: DataFrame, weights: tuple[float, ...] = (5.0, 2.0
     return sources.withColumn("knots", F.array(*ends))
 
 
+def _measured(docs: DataFrame, *keep: str) -> DataFrame:
+    """row_key, source and words of every document, and where the key lies: its bucket, and how far into it (0 to 1)."""
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select(*keep, F.xxhash64("doc_id", text).alias("row_key"), F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed"),
+                        F.size(words(text)).cast("long").alias("size"))
+    inside = F.shiftrightunsigned(F.shiftleft("row_key", _BUCKET_BITS), 11) / F.lit(float(1 << 53))
+    return keyed.withColumns({"bucket": F.shiftrightunsigned("row_key", 64 - _BUCKET_BITS).cast("int"), "inside": inside})
+
+
+def _planned(rows: DataFrame, schedules, total_share: float, most_repeats: int) -> DataFrame:
+    """A row per source and bucket: what lies before it, the source's target, and up to which document the last round goes.
+
+    Only the bucket in which the target is reached is looked at document by
+    document, so a large source is never summed in one task.
+    """
+    source = ["name", "unnamed"]
+    buckets = stored(rows.groupBy(*source, "bucket").agg(F.sum("size").alias("bucket_size")), "bucket-sizes")
+    sources = buckets.groupBy(*source).agg(F.sum("bucket_size").alias("source_size")).withColumn("source", F.when(~F.col("unnamed"), F.col("name")))
+    weighted = schedules(sources).withColumn("weight", area(F.col("knots"))).withColumn("ordinal", F.xxhash64(*source))
+    planned = targets(weighted, total_share, most_repeats).select(*source, "source_size", "target", "knots")
+    before = F.sum("bucket_size").over(Window.partitionBy(*source).orderBy("bucket")) - F.col("bucket_size")
+    rounds = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    placed = buckets.withColumn("before_bucket", before).join(planned, source).withColumn("rounds", rounds).withColumn("rest", F.col("target") - rounds * F.col("source_size"))
+    placed = stored(placed, "source-buckets")
+
+    last = placed.where((F.col("before_bucket") <= F.col("rest")) & (F.col("rest") < F.col("before_bucket") + F.col("bucket_size")))
+    in_order = Window.partitionBy(*source).orderBy("row_key", "size").rowsBetween(Window.unboundedPreceding, 0)
+    met = rows.select(*source, "bucket", "row_key", "size").join(last.select(*source, "bucket", "before_bucket", "rest"), [*source, "bucket"])
+    # With more than half of a document below the target, taking it lands nearer.
+    middle = F.col("before_bucket") + F.sum("size").over(in_order) - F.col("size") / 2
+    cut = met.withColumn("middle", middle).where(F.col("middle") <= F.col("rest")).groupBy(*source).agg(F.max("row_key").alias("last_key"))
+    ends = last.select(*source, F.col("bucket").alias("last_bucket")).join(cut, source, "left")
+    return placed.drop("rest").join(ends, source, "left")
+
+
+def _copies(most_repeats: int) -> Column:
+    """For each time a document is used, its position in training."""
+    in_last = (F.col("bucket") < F.col("last_bucket")) | ((F.col("bucket") == F.col("last_bucket")) & (F.col("row_key") <= F.col("last_key")))
+    used = F.col("rounds") + F.coalesce(in_last, F.lit(False)).cast("int")
+    # Documents lie in a bucket by their keys, each wholly inside it.
+    before = F.col("before_bucket") + F.col("inside") * (F.col("bucket_size") - F.col("size"))
+    position = lambda turn: time_of((before + turn * F.col("source_size")) / F.greatest(F.col("target"), F.lit(1.0)), F.col("knots"))
+    return F.array_compact(F.array(*[F.when((F.col("size") > 0) & (turn < used), position(F.lit(turn))) for turn in range(most_repeats)]))
+
+
 def mix(docs: DataFrame, schedules=cycling_schedules, total_share: float = 1.5, most_repeats: int = 2) -> DataFrame:
     """What the mix takes of every row of `docs` (doc_id, text, source), and when.
 
@@ -85,40 +130,20 @@ def mix(docs: DataFrame, schedules=cycling_schedules, total_share: float = 1.5,
     not at all, whichever lands nearer.  `schedules` adds knots to a table of sources.  Null texts
     have size 0 and are never taken; equal rows are interchangeable.
     """
-    text = F.coalesce("text", F.lit(""))
-    key = F.xxhash64("doc_id", text)
-    rows = docs.select("doc_id", key.alias("row_key"), F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed"),
-                       F.size(words(text)).cast("long").alias("size"), F.shiftrightunsigned(key, 64 - _BUCKET_BITS).cast("int").alias("bucket"))
-    rows = stored(rows, "document-sizes")
-    # Running totals in two steps, so that a large source is never summed in one task.
-    buckets = stored(rows.groupBy("name", "unnamed", "bucket").agg(F.sum("size").alias("bucket_size")), "bucket-sizes")
-    sources = buckets.groupBy("name", "unnamed").agg(F.sum("bucket_size").alias("source_size")).withColumn("source", F.when(~F.col("unnamed"), F.col("name")))
-    planned = schedules(sources).withColumn("weight", area(F.col("knots"))).withColumn("ordinal", F.xxhash64("name", "unnamed"))
-    planned = targets(planned, total_share, most_repeats).select("name", "unnamed", "source_size", "target", "knots")
-    before = F.sum("bucket_size").over(Window.partitionBy("name", "unnamed").orderBy("bucket")) - F.col("bucket_size")
-    placed = buckets.withColumn("before_bucket", before).drop("bucket_size").join(planned, ["name", "unnamed"])
-    within = Window.partitionBy("name", "unnamed", "bucket").orderBy("row_key", "size").rowsBetween(Window.unboundedPreceding, 0)
-    running = rows.withColumn("before", F.sum("size").over(within) - F.col("size")).join(placed, ["name", "unnamed", "bucket"])
-    running = running.withColumn("before", F.col("before") + F.col("before_bucket"))
-
-    def position(turn: Column) -> Column:
-        begin = F.col("before") + turn * F.col("source_size")
-        # With more than half of a document below the target, taking it lands nearer.
-        taken = (F.col("size") > 0) & (begin + F.col("size") / 2 <= F.col("target"))
-        return F.when(taken, time_of(begin / F.greatest(F.col("target"), F.lit(1.0)), F.col("knots")))
-
-    out = running.withColumn("copies", F.array_compact(F.array(*[position(F.lit(i)) for i in range(most_repeats)])))
-    taken = F.col("size") * F.size("copies")
-    return out.select("doc_id", "row_key", "size", "source_size", "target", taken.alias("taken"), "copies")
-
-
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    rows = stored(_measured(docs, "doc_id"), "document-sizes")
+    out = rows.join(_planned(rows, schedules, total_share, most_repeats), ["name", "unnamed", "bucket"]).withColumn("copies", _copies(most_repeats))
+    return out.select("doc_id", "row_key", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"), "copies")
+
+
+def mixed_documents(docs: DataFrame, schedules=cycling_schedules, total_share: float = 1.5, most_repeats: int = 2) -> DataFrame:
     """The documents that `mix` takes, with the columns of `docs` and their position, in training order; repeated ones come repeatedly.
 
     Documents are range-sorted by position: their files, read in order, are the
-    training order.
+    training order.  Texts move once, to their place in it.  A column `position`
+    of `docs` gives way to the new one.
     """
-    plan = mix(docs, **options).where("taken > 0").dropDuplicates(["row_key"]).select("row_key", F.explode("copies").alias("position"))
-    keyed = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("row_key", F.xxhash64("doc.doc_id", F.coalesce("doc.text", F.lit(""))))
-    used = keyed.join(plan, "row_key")
-    return used.orderBy("position", "row_key").select(*[F.col("doc").getField(c).alias(c) for c in docs.columns], "position")
+    kept = [c for c in docs.columns if c.lower() != "position"]
+    rows = _measured(docs.select("doc_id", "text", "source", F.struct(*kept).alias("doc")), "doc")
+    plan = stored(_planned(_measured(docs), schedules, total_share, most_repeats), "mix-plan")
+    used = rows.join(plan, ["name", "unnamed", "bucket"]).select("doc", "row_key", F.explode(_copies(most_repeats)).alias("position"))
+    return used.orderBy("position", "row_key").select(*[F.col("doc").getField(c).alias(c) for c in kept], "position")

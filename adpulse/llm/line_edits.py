@@ -6,17 +6,20 @@ that many edits.  So the segments of every line are indexed by line length
 and segment number, and each line looks up its own substrings where a segment
 of an equally long or slightly shorter line could lie.  Lines that meet are
 compared by a banded edit distance that handles a column of the band with a
-few integer operations.  All of it is column expressions and joins.
+few integer operations.  Linked lines form groups, of which the first line
+stays.  All of it is column expressions and joins.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adpulse.llm.links import maybe_in, stored
+from adpulse.llm.links import components, maybe_in, stored
 from adpulse.llm.words import having
 
 _NOT_BLANK = r"\S"
+_ROUNDS = 2
+_PARTS = 16
 
 
 def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
@@ -26,6 +29,11 @@ def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
     return (base * number + extra).cast("int"), (base + (number >= count - longer).cast("int")).cast("int")
 
 
+def _piece(line: Column, begin: Column, size: Column) -> Column:
+    """Characters of a line in UTF-32, where each takes four bytes and none has to be counted."""
+    return F.substring(line, begin * 4 + 1, size * 4)
+
+
 def _key(length: Column, number: int, piece: Column) -> Column:
     return F.xxhash64(length, F.lit(number), piece)
 
@@ -39,19 +47,19 @@ def _rest_keys(line: Column, length: Column, shorter: int, count: int = 4) -> li
     out = []
     for i in range(count):
         begin, size = _segment(length - shorter, i, count)
-        rest = F.substring(line, F.lit(1), begin), F.substring(line, begin + size + shorter + 1, length)
+        rest = _piece(line, F.lit(0), begin), _piece(line, begin + size + shorter, length)
         out.append(F.xxhash64((length - shorter).cast("int"), F.lit(i), *rest))
     return out
 
 
 def index_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """The keys under which a line is found, one per segment."""
+    """The keys under which a line (in UTF-32) is found, one per segment."""
     if edits == 1:
         return _rest_keys(line, length, 0)
     out = []
     for i in range(edits + 1):
         begin, size = _segment(length, i, edits + 1)
-        out.append(_key(length, i, F.substring(line, begin + 1, size)))
+        out.append(_key(length, i, _piece(line, begin, size)))
     return out
 
 
@@ -69,7 +77,7 @@ def probe_keys(line: Column, length: Column, edits: int, shorter: int) -> list[C
         for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
             place = begin + shift
             inside = (place >= 0) & (place + size <= length)
-            out.append(F.when(inside, _key((length - shorter).cast("int"), i, F.substring(line, F.greatest(place, F.lit(0)) + 1, size))))
+            out.append(F.when(inside, _key((length - shorter).cast("int"), i, _piece(line, F.greatest(place, F.lit(0)), size))))
     return out
 
 
@@ -137,71 +145,115 @@ def within_edits(a: Column, b: Column, edits: int, borne: Column | None = None)
     return near <= (edits if borne is None else F.least(F.lit(edits), borne))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 50) -> DataFrame:
-    """A row per line of `docs` (doc_id, text) that is not blank, with the lines it repeats.
-
-    Returns doc_id, row_key (a hash of doc_id and text), line_no (from 1), the
-    place of the first equal line (first_doc_id, first_line_no), links (how many
-    different lines are edited copies), and kept: false if an earlier line, by
-    doc_id and line_no, is equal or linked.  Lines of `least_chars` characters
-    or more are linked by up to `edits` edits, shorter ones by fewer in
-    proportion; the shorter line of a pair decides.  Null ids come first; null
-    and empty texts have no lines; rows repeated as a whole are one document.
-    Equal lines are told apart from others by 64-bit hashes.
-    """
+def _lines(docs: DataFrame) -> DataFrame:
+    """id (a hash of the line), place and text of every line that is not blank."""
     text = F.coalesce("text", F.lit(""))
     split = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row_key"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = split.where(F.col("line").rlike(_NOT_BLANK)).select(F.xxhash64("line").alias("id"), "row_key", F.struct("doc_id", (F.col("at") + 1).alias("line_no")).alias("place"), "line")
-    borne = lambda length: edits_borne(length, edits, least_chars)
+    place = F.struct("doc_id", (F.col("at") + 1).alias("line_no"), "row_key")
+    return split.where(F.col("line").rlike(_NOT_BLANK)).select(F.xxhash64("line").alias("id"), place.alias("place"), "line")
 
-    def index_of(x: Column) -> Column:
-        return F.coalesce(*[F.when(borne(x["length"]) == e, F.array(*index_keys(x["line"], x["length"], e))) for e in range(1, edits + 1)])
 
-    def probes_of(x: Column) -> Column:
-        keys = [F.when(borne(x["length"] - s) == e, F.array(*probe_keys(x["line"], x["length"], e, s))) for e in range(1, edits + 1) for s in range(e + 1)]
-        return F.array_compact(F.flatten(F.array_compact(F.array(*keys))))
+def _keys(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """The keys of every line, those under which it is found marked as indexed."""
+    wide = lines.select("id", F.encode("line", "UTF-32").alias("wide"), F.char_length("line").alias("length")).where(edits_borne(F.col("length"), edits, least_chars) > 0)
+    line, length = F.col("wide"), F.col("length")
+    borne = lambda shorter: edits_borne(length - shorter, edits, least_chars)
+    found = [F.when(borne(0) == e, F.array(*index_keys(line, length, e))) for e in range(1, edits + 1)]
+    # Under equal lengths the keys in place are the indexed ones; only shifted ones are new.
+    sought = [F.when(borne(s) == e, F.array(*probe_keys(line, length, e, s))) for e in range(1, edits + 1) for s in range(e + 1) if s or e > 1]
+    keys = lambda indexed, lists: wide.select("id", F.lit(indexed).alias("indexed"), F.explode(F.flatten(F.array_compact(F.array(*lists)))).alias("key"))
+    return keys(True, found).union(keys(False, sought)).where("key IS NOT NULL")
 
-    # Inside `having` the many keys don't add up to one generated method, which would be too long for the JVM to compile.
-    measured = F.struct("line", F.char_length("line").alias("length"))
-    distinct = lines.groupBy("id").agg(F.min("place").alias("first"), F.any_value("line").alias("line"))
-    known = stored(distinct.select("id", "first", "line", having(measured, index_of).alias("index"), having(measured, probes_of).alias("probes")), "distinct-lines")
 
+def line_groups(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """id and label of lines that are edited copies of others; lines linked with each other, over others too, share a label.
+
+    Lines that share a key are first held against one of them, in a few rounds;
+    only those that then still belong to different groups are held against each
+    other.  So many variants of one line don't meet pairwise, and no link between
+    groups is lost.
+    """
+    keys = _keys(lines, edits, least_chars)
     # Few keys belong to more than one line; only the lines that have them are compared.
-    keys = known.select("id", F.lit(True).alias("indexed"), F.explode("index").alias("key")).union(known.select("id", F.lit(False), F.explode("probes")))
-    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("indexed").alias("indexed")).where("a != b AND indexed").select("key")
-    meeting = stored(maybe_in(keys, "key", stored(shared, "shared-keys")), "meeting-lines")
-    texts = maybe_in(known.select("id", "line"), "id", meeting.select("id"))
-    texts = stored(texts.select("id", "line", borne(F.char_length("line")).alias("borne"), turned_bits(F.col("line")).alias("bits")), "line-texts")
-    sketched = meeting.join(texts.drop("line"), "id")
-    index, probes = (sketched.where(F.col("indexed") == side).select("key", F.col("id").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("borne").alias(f"{x}_borne")) for x, side in (("a", True), ("b", False)))
-    # The indexed line is never the longer one.
-    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & (_apart("a_bits", "b_bits") <= 2 * F.col("a_borne")))
-    met = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-
-    a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("borne").alias(f"{x}_borne")) for x in "ab")
-    near = within_edits(F.col("a_line"), F.col("b_line"), edits, F.least("a_borne", "b_borne"))
-    links = stored(met.join(a, "a").join(b, "b").where(near).select("a", "b"), "line-links")
-
-    both = links.union(links.select("b", "a")).join(known.select(F.col("id").alias("b"), F.col("first").alias("near")), "b")
-    near = both.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"), F.min("near").alias("near"))
-    judged = known.select("id", "first").join(near, "id", "left")
-    found = lines.select("id", "row_key", "place").join(judged, "id")
-    # Nothing linked compares as no earlier line.
-    kept = (F.col("place") == F.col("first")) & F.coalesce(F.col("first") < F.col("near"), F.lit(True))
-    return found.select("place.doc_id", "row_key", "place.line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"),
-                        F.coalesce("links", F.lit(0)).alias("links"), kept.alias("kept"))
-
-
-def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
+    shared = stored(keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("indexed").alias("indexed")).where("a != b AND indexed").select("key"), "shared-keys")
+    meeting = stored(maybe_in(keys, "key", shared).select("id", "key").join(shared, "key").distinct(), "meeting-lines")
+    ids = meeting.select("id").distinct()
+    texts = maybe_in(lines.select("id", "line"), "id", ids).join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
+    texts = stored(texts.select("id", "line", F.char_length("line").alias("length"), turned_bits(F.col("line")).alias("bits")), "line-texts")
+    members = stored(meeting.join(texts.drop("line"), "id"), "line-members")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("length").alias(f"{x}_length")) for x in "ab")
+        # The shorter line of a pair decides how many edits it may have.
+        borne = edits_borne(F.least("a_length", "b_length"), edits, least_chars)
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(a, "a").join(b, "b").where(
+            within_edits(F.col("a_line"), F.col("b_line"), edits, borne)).select("a", "b")
+
+    near = (F.abs(F.col("length") - F.col("olength")) <= edits) & (_apart("bits", "obits") <= 2 * edits_borne(F.least("length", "olength"), edits, least_chars))
+    carried = ["id", "label", "length", "bits"]
+    links, labelled = None, members.withColumn("label", F.col("id"))
+    for turn in range(_ROUNDS):
+        chance = F.xxhash64("id", "key", F.lit(turn))
+        partner = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), *[F.min_by(c, chance).alias(f"o{c}") for c in carried]).where("low < high")
+        met = labelled.join(partner, "key").where((F.col("label") != F.col("olabel")) & near).select(F.col("id").alias("a"), F.col("oid").alias("b"))
+        found = confirmed(met)
+        links = stored(found if links is None else links.union(found), "line-links")
+        labelled = stored(members.join(components(links), "id", "left").withColumn("label", F.coalesce("label", "id")), "labelled-lines")
+
+    # What is left: lines outside the largest group of their key, held against all lines of other groups.
+    sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("key").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    outside = labelled.join(largest, "key").where("label != main")
+    others = labelled.select("key", *[F.col(c).alias(f"o{c}") for c in carried])
+    rest = outside.join(others, "key").where((F.col("label") != F.col("olabel")) & near).select(F.col("id").alias("a"), F.col("oid").alias("b"))
+    return components(links.union(confirmed(rest)))
+
+
+def _judged(docs: DataFrame, edits: int, least_chars: int) -> tuple[DataFrame, DataFrame]:
+    """(lines that stand alone, lines that belong to a group), each with the first place of its group."""
+    lines = _lines(docs)
+    distinct = stored(lines.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("times")), "distinct-lines")
+    labels = line_groups(lines, edits, least_chars)
+    known = distinct.join(labels, "id", "left")
+    grouped = known.where("label IS NOT NULL")
+    first = grouped.groupBy("label").agg(F.min("place").alias("first"))
+    many = grouped.join(first, "label").select("id", "first").union(known.where("label IS NULL AND times > 1").select("id", F.col("place").alias("first")))
+    many = stored(many, "repeated-lines")
+    # Dealt out so that the places of a very common line don't end up in one task.
+    part = F.pmod(F.xxhash64("place"), F.lit(_PARTS)).cast("int")
+    dealt = many.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    repeats = maybe_in(lines.select("id", "place"), "id", many).withColumn("part", part).join(dealt, ["id", "part"]).select("place", "first")
+    return known.where("label IS NULL AND times = 1").select("place", F.col("place").alias("first")), repeats
+
+
+def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 50) -> DataFrame:
+    """A row per line of `docs` (doc_id, text) that is not blank, with the first line of its group.
+
+    Equal lines form a group, and so do lines linked as edited copies, directly or
+    over others.  Returns doc_id, row_key (a hash of doc_id and text), line_no
+    (from 1), first_doc_id and first_line_no (the group's first line by doc_id and
+    line_no), and kept: true for that line only.  Lines of `least_chars`
+    characters or more are linked by up to `edits` edits, shorter ones by fewer
+    in proportion; the shorter line of a pair decides.  Null ids come first; null
+    and empty texts have no lines; rows repeated as a whole are one document.
+    Equal lines are told apart from others by 64-bit hashes.
+    """
+    alone, repeats = _judged(docs, edits, least_chars)
+    return alone.union(repeats).select("place.doc_id", "place.row_key", "place.line_no", F.col("first.doc_id").alias("first_doc_id"),
+                                       F.col("first.line_no").alias("first_line_no"), (F.col("place") == F.col("first")).alias("kept"))
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 50) -> DataFrame:
     """`docs` without the lines that repeat an earlier one; documents with nothing else but blank lines go.
 
     Other columns stay as they are, and so do documents without such lines.
     """
-    gone = repeated_lines(docs, **options).where("NOT kept").groupBy("row_key").agg(F.collect_set("line_no").alias("gone"))
+    _, repeats = _judged(docs, edits, least_chars)
+    gone = stored(repeats.where("place != first").groupBy("place.row_key").agg(F.collect_set("place.line_no").alias("gone")), "repeated-places")
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", text).alias("row_key")).join(gone, "row_key", "left")
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", text).alias("row_key"))
     staying = lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), "gone"), lambda n: F.get(lines, n - 1))
     left = F.array_join(having(F.split("doc.text", "\n"), staying), "\n")
-    changed = keyed.withColumn("left", F.when(F.col("gone").isNotNull(), left))
+    changed = keyed.join(gone, "row_key", "left").withColumn("left", F.when(F.col("gone").isNotNull(), left))
     return changed.where(F.col("left").isNull() | F.col("left").rlike(_NOT_BLANK)).select(
         *[F.coalesce("left", "doc.text").alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

@@ -33,12 +33,13 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def maybe_in(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 22) -> DataFrame:
+def maybe_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """`rows` without most of those whose `key` is not in `wanted` (same column), for use before an exact join.
 
-    The filter has 2**bits bits whatever the size of `wanted`, so it can go to
-    every task; where it fills up, it lets more rows through.
+    The filter has 16 bits or more for every wanted key, up to 2**26 bits, which
+    is what every task can hold; where it fills up, it lets more rows through.
     """
+    bits = min(26, max(12, (16 * wanted.count()).bit_length()))
     slot = F.pmod(F.xxhash64(key), F.lit(1 << bits))
     word, bit = F.expr("shiftright(slot, 6)"), F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")
     # One row per 64 bits of the filter.

@@ -94,7 +94,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the documents with the earlier lines it repeats, up to two edits in longer ones."""
+    """Every line of the documents with the first line of its group: equal ones, and longer ones up to two edits apart."""
     return line_edits.repeated_lines(read_table(spark, tables_dir, "documents")).drop("row_key")
 
 

@@ -132,8 +132,8 @@ def test_lines_with_small_edits_are_repeats(spark):
     line = "the river ran under the old stone house in winter and over the paper green table"
     texts = [line, line.replace("old", "odd"), f"new words here\n{line}", line[:-10] + "something else", None, ""]
     found = line_edits.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.line_no): (r.links, r.kept) for r in found} == {
-        (0, 1): (1, True), (1, 1): (1, False), (2, 1): (0, True), (2, 2): (1, False), (3, 1): (0, True)}
+    assert {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no, r.kept) for r in found} == {
+        (0, 1): (0, 1, True), (1, 1): (0, 1, False), (2, 1): (2, 1, True), (2, 2): (0, 1, False), (3, 1): (3, 1, True)}
 
 
 def test_short_lines_repeat_too(spark):
@@ -141,9 +141,9 @@ def test_short_lines_repeat_too(spark):
     texts = ["All rights reserved.\n\nfirst", "All rights reserved.\n \n", "second\nAll rights reserved!", "Released under the MIT License.", "Released under the MIT Licence.\nx\nx",
              "Released under the MTI License."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {(r.doc_id, r.line_no): (r.first_doc_id, r.links, r.kept) for r in line_edits.repeated_lines(docs).collect()}
-    assert found == {(0, 1): (0, 0, True), (0, 3): (0, 0, True), (1, 1): (0, 0, False), (2, 1): (2, 0, True), (2, 2): (2, 0, True), (3, 1): (3, 1, True),
-                     (4, 1): (4, 1, False), (4, 2): (4, 0, True), (4, 3): (4, 0, False), (5, 1): (5, 0, True)}
+    found = {(r.doc_id, r.line_no): (r.first_doc_id, r.kept) for r in line_edits.repeated_lines(docs).collect()}
+    assert found == {(0, 1): (0, True), (0, 3): (0, True), (1, 1): (0, False), (2, 1): (2, True), (2, 2): (2, True), (3, 1): (3, True),
+                     (4, 1): (3, False), (4, 2): (4, True), (4, 3): (4, False), (5, 1): (5, True)}
     assert {r.doc_id: r.text for r in line_edits.drop_repeated_lines(docs).collect()} == {0: texts[0], 2: texts[2], 3: texts[3], 4: "x", 5: texts[5]}
 
 
@@ -162,9 +162,15 @@ def test_edited_lines_match_all_pairs(spark):
     pairs = spark.createDataFrame([(a, b) for a in distinct for b in distinct if a != b], "a string, b string")
     shorter = F.least(F.char_length("a"), F.char_length("b"))
     near = pairs.where(F.levenshtein("a", "b") <= F.when(shorter >= 50, 2).when(shorter >= 25, 1).otherwise(0))
-    links = {r.a: r["count"] for r in near.groupBy("a").count().collect()}
+    # A group is named by its first line; a lost link between groups would leave one of them with another name.
+    first = {x: lines.index(x) for x in distinct}
+    links = [(r.a, r.b) for r in near.collect()]
+    for _ in distinct:
+        for a, b in links:
+            first[a] = min(first[a], first[b])
     found = line_edits.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
-    assert len(found) == len(lines) and {lines[r.doc_id]: r.links for r in found} == {x: links.get(x, 0) for x in distinct}
+    assert {r.doc_id: (r.first_doc_id, r.kept) for r in found} == {i: (first[x], i == first[x]) for i, x in enumerate(lines)}
+    assert len(found) == len(lines) and 20 < len(set(first.values())) < len(distinct)
 
 
 def test_mix_meets_its_targets(docs, rows):
