@@ -156,12 +156,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | N
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 x, some = _features(part["text"])
-                some &= len(model.languages) > 0
+                some &= part["_lettered"].to_numpy(zero_copy_only=False) & (len(model.languages) > 0)
                 best, score = model.predict(x) if model.languages else (np.zeros(len(x), np.int64), np.zeros(len(x)))
                 yield pa.record_batch(
                     [*(part[c] for c in keep), pa.array(names[np.where(some, best, -1)], pa.string()), np.where(some, score, 0.0)],
                     [*keep, "lang_pred", "score"])
 
-    source = docs.select(*dict.fromkeys([*keep, "text"]))
+    # Features count every character beyond ASCII as a letter, so whether a text has one is asked here.
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
+    source = docs.select(*dict.fromkeys([*keep, "text"]), lettered)
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return source.mapInArrow(identify, f"{schema}, lang_pred string, score double")

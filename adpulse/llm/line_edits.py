@@ -12,13 +12,14 @@ stays.  All of it is column expressions and joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adpulse.llm.links import components, maybe_in, stored
 from adpulse.llm.words import having
 
 _NOT_BLANK = r"\S"
-_ROUNDS = 2
 _PARTS = 16
 
 
@@ -154,59 +155,39 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _keys(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """The keys of every line, those under which it is found marked as indexed."""
-    wide = lines.select("id", F.encode("line", "UTF-32").alias("wide"), F.char_length("line").alias("length")).where(edits_borne(F.col("length"), edits, least_chars) > 0)
+    """The keys of every line: those under which it is found, and those under which it looks for others."""
     line, length = F.col("wide"), F.col("length")
     borne = lambda shorter: edits_borne(length - shorter, edits, least_chars)
-    found = [F.when(borne(0) == e, F.array(*index_keys(line, length, e))) for e in range(1, edits + 1)]
-    # Under equal lengths the keys in place are the indexed ones; only shifted ones are new.
-    sought = [F.when(borne(s) == e, F.array(*probe_keys(line, length, e, s))) for e in range(1, edits + 1) for s in range(e + 1) if s or e > 1]
-    keys = lambda indexed, lists: wide.select("id", F.lit(indexed).alias("indexed"), F.explode(F.flatten(F.array_compact(F.array(*lists)))).alias("key"))
-    return keys(True, found).union(keys(False, sought)).where("key IS NOT NULL")
+    wide = lines.select("id", F.encode("line", "UTF-32").alias("wide"), F.char_length("line").alias("length"))
+    # Lines of one kind at a time, as the keys of all together make code too long for the JVM to compile.
+    kinds = []
+    for e in range(1, edits + 1):
+        # Under equal lengths the keys in place are the indexed ones; only shifted ones are new.
+        sought = [F.when(borne(s) == e, F.array(*probe_keys(line, length, e, s))) for s in range(e + 1) if s or e > 1]
+        kinds.append(wide.where((borne(0) >= e) & (borne(e) <= e)).select("id", F.when(borne(0) == e, F.array(*index_keys(line, length, e))).alias("index"), *[k.alias(f"sought{i}") for i, k in enumerate(sought)]).select(
+            "id", "index", F.flatten(F.array_compact(F.array(*[f"sought{i}" for i in range(len(sought))]))).alias("probes")))
+    return reduce(DataFrame.union, kinds)
 
 
 def line_groups(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """id and label of lines that are edited copies of others; lines linked with each other, over others too, share a label.
-
-    Lines that share a key are first held against one of them, in a few rounds;
-    only those that then still belong to different groups are held against each
-    other.  So many variants of one line don't meet pairwise, and no link between
-    groups is lost.
-    """
-    keys = _keys(lines, edits, least_chars)
+    """id and label of lines that are edited copies of others; lines linked with each other, over others too, share a label."""
+    known = stored(_keys(lines, edits, least_chars), "line-keys")
+    keys = known.select("id", F.lit(True).alias("indexed"), F.explode("index").alias("key")).union(known.select("id", F.lit(False), F.explode("probes"))).where("key IS NOT NULL")
     # Few keys belong to more than one line; only the lines that have them are compared.
     shared = stored(keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("indexed").alias("indexed")).where("a != b AND indexed").select("key"), "shared-keys")
-    meeting = stored(maybe_in(keys, "key", shared).select("id", "key").join(shared, "key").distinct(), "meeting-lines")
+    meeting = stored(maybe_in(keys, "key", shared).join(shared, "key").select("id", "key", "indexed").distinct(), "meeting-lines")
     ids = meeting.select("id").distinct()
     texts = maybe_in(lines.select("id", "line"), "id", ids).join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
-    texts = stored(texts.select("id", "line", F.char_length("line").alias("length"), turned_bits(F.col("line")).alias("bits")), "line-texts")
-    members = stored(meeting.join(texts.drop("line"), "id"), "line-members")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("length").alias(f"{x}_length")) for x in "ab")
-        # The shorter line of a pair decides how many edits it may have.
-        borne = edits_borne(F.least("a_length", "b_length"), edits, least_chars)
-        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(a, "a").join(b, "b").where(
-            within_edits(F.col("a_line"), F.col("b_line"), edits, borne)).select("a", "b")
-
-    near = (F.abs(F.col("length") - F.col("olength")) <= edits) & (_apart("bits", "obits") <= 2 * edits_borne(F.least("length", "olength"), edits, least_chars))
-    carried = ["id", "label", "length", "bits"]
-    links, labelled = None, members.withColumn("label", F.col("id"))
-    for turn in range(_ROUNDS):
-        chance = F.xxhash64("id", "key", F.lit(turn))
-        partner = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), *[F.min_by(c, chance).alias(f"o{c}") for c in carried]).where("low < high")
-        met = labelled.join(partner, "key").where((F.col("label") != F.col("olabel")) & near).select(F.col("id").alias("a"), F.col("oid").alias("b"))
-        found = confirmed(met)
-        links = stored(found if links is None else links.union(found), "line-links")
-        labelled = stored(members.join(components(links), "id", "left").withColumn("label", F.coalesce("label", "id")), "labelled-lines")
-
-    # What is left: lines outside the largest group of their key, held against all lines of other groups.
-    sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("key").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    outside = labelled.join(largest, "key").where("label != main")
-    others = labelled.select("key", *[F.col(c).alias(f"o{c}") for c in carried])
-    rest = outside.join(others, "key").where((F.col("label") != F.col("olabel")) & near).select(F.col("id").alias("a"), F.col("oid").alias("b"))
-    return components(links.union(confirmed(rest)))
+    texts = stored(texts.select("id", "line", edits_borne(F.char_length("line"), edits, least_chars).alias("borne"), turned_bits(F.col("line")).alias("bits")), "line-texts")
+
+    sketched = meeting.join(texts.drop("line"), "id")
+    a, b = (sketched.select("key", F.col("id").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("borne").alias(f"{x}_borne"), F.col("indexed").alias(f"{x}_indexed")) for x in "ab")
+    # The shorter line of a pair decides how many edits it may have.
+    met = a.where("a_indexed").join(b, "key").where((F.col("a") != F.col("b")) & (_apart("a_bits", "b_bits") <= 2 * F.least("a_borne", "b_borne")))
+    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("borne").alias(f"{x}_borne")) for x in "ab")
+    near = within_edits(F.col("a_line"), F.col("b_line"), edits, F.least("a_borne", "b_borne"))
+    return components(pairs.join(a, "a").join(b, "b").where(near).select("a", "b"))
 
 
 def _judged(docs: DataFrame, edits: int, least_chars: int) -> tuple[DataFrame, DataFrame]:

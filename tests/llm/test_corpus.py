@@ -274,3 +274,11 @@ def test_empty_tables(spark, definition, tmp_path):
     assert toxicity.score_toxicity(none, toxicity.fit_toxicity(none, none, 0.1)).count() == 0
     token_files.write_token_files(token_files.tokenize(none, definition, end_id=1), str(tmp_path / "none"))
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    known = spark.createDataFrame([("the house and the river", "en"), ("das Haus und der Fluss", "de")] * 5, "text string, lang string")
+    odd = ["12 — …", "€ 50", "。。", "😀", "", None]
+    docs = spark.createDataFrame(list(enumerate([*odd, "é"])), "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_language(docs, language.fit_language(known)).collect()}
+    assert all(found[i] == language.UNDETERMINED for i in range(len(odd))) and found[len(odd)] != language.UNDETERMINED
