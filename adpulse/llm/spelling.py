@@ -111,8 +111,9 @@ def near_words(words: DataFrame) -> DataFrame:
     # A word looks for others of its length and for those one letter longer.
     longer = listed.select(F.col("word").alias("b"), "key", "length")
     shorter = listed.select(F.col("word").alias("a"), "key", F.explode(F.array("length", F.col("length") + 1)).alias("length"), F.char_length("word").alias("own"))
-    met = shorter.join(longer, ["key", "length"]).where((F.col("own") < F.col("length")) | (F.col("a") < F.col("b"))).select("a", "b").distinct()
-    pairs = stored(met.where(F.levenshtein("a", "b", 1) == 1), "near-words")
+    met = shorter.join(longer, ["key", "length"]).where((F.col("own") < F.col("length")) | (F.col("a") < F.col("b")))
+    # Most pairs that meet fall here, and far fewer are left to be told apart from repeated ones.
+    pairs = stored(met.where(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct(), "near-words")
     return pairs.union(pairs.select("b", "a"))
 
 

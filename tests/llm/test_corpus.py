@@ -277,7 +277,8 @@ def test_empty_tables(spark, definition, tmp_path):
 
 
 def test_texts_without_a_letter_have_no_language(spark):
-    known = spark.createDataFrame([("the house and the river", "en"), ("das Haus und der Fluss", "de")] * 5, "text string, lang string")
+    learned = [(i, *x) for i, x in enumerate([("the house and the river", "en"), ("das Haus und der Fluss", "de")] * 5)]
+    known = spark.createDataFrame(learned, "doc_id long, text string, lang string")
     odd = ["12 — …", "€ 50", "。。", "😀", "", None]
     docs = spark.createDataFrame(list(enumerate([*odd, "é"])), "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language.identify_language(docs, language.fit_language(known)).collect()}
