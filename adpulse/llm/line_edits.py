@@ -13,6 +13,7 @@ stays.  All of it is column expressions and joins.
 from __future__ import annotations
 
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -21,6 +22,7 @@ from adpulse.llm.words import having
 
 _NOT_BLANK = r"\S"
 _PARTS = 16
+_LONGS = 4
 
 
 def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
@@ -88,13 +90,18 @@ def edits_borne(length: Column, edits: int, least_chars: int) -> Column:
 
 
 def turned_bits(line: Column) -> Column:
-    """64 bits of which every character of a line turns one over, so that an edit changes at most two."""
-    flip = lambda bits, char: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(char), F.lit(64))))
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flip)
+    """256 bits of which every three neighbouring characters of a line turn one over, so that an edit changes at most six.
+
+    They tell lines apart that differ in a word or two, as near copies of long lines do.
+    """
+    run = lambda text: F.when(text["n"] > 2, F.transform(F.sequence(F.lit(0), text["n"] - 3), lambda at: F.pmod(F.xxhash64(_piece(text["wide"], at, F.lit(3))), F.lit(64 * _LONGS)))).otherwise(F.array())
+    slots = having(F.struct(F.encode(line, "UTF-32").alias("wide"), F.char_length(line).alias("n")), run)
+    flip = lambda i: lambda bits, slot: F.when(F.floor(slot / 64) == i, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")))).otherwise(bits)
+    return having(slots, lambda s: F.array(*[F.aggregate(s, F.lit(0).cast("long"), flip(i)) for i in range(_LONGS)]))
 
 
 def _apart(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+    return reduce(add, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(_LONGS)])
 
 
 def _bit(value: Column, place: Column) -> Column:
@@ -170,24 +177,44 @@ def _keys(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
 
 
 def line_groups(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """id and label of lines that are edited copies of others; lines linked with each other, over others too, share a label."""
+    """id and label of lines that are edited copies of others; lines linked with each other, over others too, share a label.
+
+    Lines that share a key are first held against the most frequent of them, and
+    only those that then still belong to different groups against each other.  So
+    the variants of one line don't meet pairwise, and no group is torn apart.
+    """
     known = stored(_keys(lines, edits, least_chars), "line-keys")
     keys = known.select("id", F.lit(True).alias("indexed"), F.explode("index").alias("key")).union(known.select("id", F.lit(False), F.explode("probes"))).where("key IS NOT NULL")
     # Few keys belong to more than one line; only the lines that have them are compared.
     shared = stored(keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("indexed").alias("indexed")).where("a != b AND indexed").select("key"), "shared-keys")
     meeting = stored(maybe_in(keys, "key", shared).join(shared, "key").select("id", "key", "indexed").distinct(), "meeting-lines")
     ids = meeting.select("id").distinct()
-    texts = maybe_in(lines.select("id", "line"), "id", ids).join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
-    texts = stored(texts.select("id", "line", edits_borne(F.char_length("line"), edits, least_chars).alias("borne"), turned_bits(F.col("line")).alias("bits")), "line-texts")
-
+    texts = maybe_in(lines.select("id", "line"), "id", ids).join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"), F.count("*").alias("times"))
+    texts = stored(texts.select("id", "line", "times", edits_borne(F.char_length("line"), edits, least_chars).alias("borne"), turned_bits(F.col("line")).alias("bits")), "line-texts")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("borne").alias(f"{x}_borne")) for x in "ab")
+        # The shorter line of a pair decides how many edits it may have.
+        near = within_edits(F.col("a_line"), F.col("b_line"), edits, F.least("a_borne", "b_borne"))
+        return stored(pairs.distinct(), "line-pairs").join(a, "a").join(b, "b").where(near).select("a", "b")
+
+    # Variants of a line mostly lie within a few edits of its most frequent form.
+    carried = ["id", "bits", "borne", "indexed"]
+    close = (_apart("bits", "obits") <= 6 * F.least("borne", "oborne")) & (F.col("indexed") | F.col("oindexed"))
+    pair = F.least("id", "oid").alias("a"), F.greatest("id", "oid").alias("b")
     sketched = meeting.join(texts.drop("line"), "id")
-    a, b = (sketched.select("key", F.col("id").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("borne").alias(f"{x}_borne"), F.col("indexed").alias(f"{x}_indexed")) for x in "ab")
-    # The shorter line of a pair decides how many edits it may have.
-    met = a.where("a_indexed").join(b, "key").where((F.col("a") != F.col("b")) & (_apart("a_bits", "b_bits") <= 2 * F.least("a_borne", "b_borne")))
-    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    a, b = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line"), F.col("borne").alias(f"{x}_borne")) for x in "ab")
-    near = within_edits(F.col("a_line"), F.col("b_line"), edits, F.least("a_borne", "b_borne"))
-    return components(pairs.join(a, "a").join(b, "b").where(near).select("a", "b"))
+    form = sketched.groupBy("key").agg(F.max_by(F.struct(*[F.col(c).alias(f"o{c}") for c in carried]), F.struct("times", "id", "indexed")).alias("form")).select("key", "form.*")
+    links = stored(confirmed(sketched.join(form, "key").where((F.col("id") != F.col("oid")) & close).select(*pair)), "line-links")
+
+    # What is left: lines outside the largest group of their key, held against all lines of other groups.
+    crowded = meeting.join(meeting.groupBy("key").count().where("count > 2").select("key"), "key", "left_semi")
+    labelled = stored(crowded.join(texts.drop("line", "times"), "id").join(components(links), "id", "left").withColumn("label", F.coalesce("label", "id")), "labelled-lines")
+    sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("key").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    outside = labelled.join(largest, "key").where("label != main")
+    others = labelled.select("key", *[F.col(c).alias(f"o{c}") for c in [*carried, "label"]])
+    rest = outside.join(others, "key").where((F.col("label") != F.col("olabel")) & close).select(*pair)
+    return components(links.union(confirmed(rest)))
 
 
 def _judged(docs: DataFrame, edits: int, least_chars: int) -> tuple[DataFrame, DataFrame]:
