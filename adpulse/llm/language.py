@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from adpulse.llm.textbytes import MIX, blocks, grams, letters
@@ -123,12 +124,17 @@ def fit_language(docs: DataFrame, max_texts: int = 6_000) -> LanguageModel:
                 rows = [r.tobytes() if ok else None for r, ok in zip(x.astype(np.float16), some)]
                 yield pa.record_batch([part["lang"], pa.array(rows, pa.binary())], ["lang", "x"])
 
-    rows = sorted((r.lang, bytes(r.x)) for r in sample.mapInArrow(describe, "lang string, x binary").where("x IS NOT NULL").collect())
-    languages = sorted({lang for lang, _ in rows})
-    if not languages:
+    rows = sample.mapInArrow(describe, "lang string, x binary").where("x IS NOT NULL").toArrow()
+    if not rows.num_rows:
         return LanguageModel([], [], [], np.zeros((1 << _BITS, 0), np.float32))
-    x = np.frombuffer(b"".join(v for _, v in rows), dtype=np.float16).reshape(len(rows), -1).astype(np.float32)
-    langs = np.array([lang for lang, _ in rows])
+    # Sorted, so that rows that arrive in another order give the same model.
+    order = pc.sort_indices(rows, [("lang", "ascending"), ("x", "ascending")]).to_numpy()
+    langs = np.array(rows["lang"].to_pylist())[order]
+    languages = sorted(set(langs.tolist()))
+    x = np.empty((rows.num_rows, 1 << _BITS), dtype=np.float32)
+    for place, value in zip(np.argsort(order), rows["x"]):
+        x[place] = np.frombuffer(value.as_buffer(), dtype=np.float16)
+    del rows
     kinds = np.array([family_of(lang) for lang in langs])
     families = sorted(set(kinds))
     pairs = [(a, b) for f in families for a, b in combinations([v for v in languages if family_of(v) == f], 2)]
