@@ -13,7 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -79,22 +79,20 @@ def salvage(archive: bytes) -> Iterator[Found]:
     """All records of an archive, compressed or not, and every gap between them.
 
     Where a record fails a check, the search goes on at the next gzip member
-    or version line that begins a sound record.
+    or version line that begins a sound record.  A gzip member may hold several
+    records; they and the gaps between them carry the member's offset and length.
     """
     data, at, lost, reason = memoryview(archive), 0, None, ""
     while at < len(data):
         try:
             if data[at:at + 3] == _MEMBER:
                 content, end = _inflate(data, at)
-                found = None
-                if content:
-                    headers, block, used = _parse(content, 0)
-                    if used != len(content):
-                        raise ValueError("more than a record in a member")
-                    found = Found(at, end - at, headers, block)
+                found = [replace(x, offset=at, length=end - at) for x in salvage(content)]
+                if found and all(x.reason for x in found):
+                    raise ValueError(found[0].reason)
             else:
                 headers, block, end = _parse(data, at)
-                found = Found(at, end - at, headers, block)
+                found = [Found(at, end - at, headers, block)]
         except (ValueError, zlib.error) as problem:
             lost, reason = (at, str(problem)) if lost is None else (lost, reason)
             following = _NEXT.search(data, at + 1)
@@ -103,8 +101,7 @@ def salvage(archive: bytes) -> Iterator[Found]:
         if lost is not None:
             yield Found(lost, at - lost, reason=reason)
             lost = None
-        if found:
-            yield found
+        yield from found
         at = end
     if lost is not None:
         yield Found(lost, at - lost, reason=reason)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -227,6 +228,17 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
             assert [(x.offset, x.length) for x in after if x.reason] == [(sound[1].offset, sound[1].length)]
 
 
+def test_members_with_several_records_are_read_in_full():
+    record = lambda block: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    # Made up for the test: the middle record of the member says that it is longer than it is.
+    damaged = record(b"two").replace(b"Length: 3", b"Length: 9")
+    whole, torn = gzip.compress(record(b"one") + record(b"two")), gzip.compress(record(b"one") + damaged + record(b"three"))
+    found = list(warc.salvage(whole + torn))
+    assert [x.block for x in found if not x.reason] == [b"one", b"two", b"one", b"three"]
+    assert [(x.offset, x.length) for x in found if x.reason] == [(len(whole), len(torn))]
+    assert [x.reason is None for x in warc.salvage(gzip.compress(b"no record"))] == [False]
+
+
 def test_fingerprints_follow_edits(docs, rows):
     order = sorted(((i, t or "") for i, t, *_ in rows), reverse=True)
     found = {r.doc_id: r for r in order_minhash.splice_with_next(docs).collect()}
