@@ -3,6 +3,7 @@
 from adpulse.operators.shapes import (
     with_total_row,
     expand_to_run_dates,
+    window_sums,
     top_k,
     top_k_per,
     calendar_rollup,
@@ -11,6 +12,7 @@ from adpulse.operators.shapes import (
 __all__ = [
     "with_total_row",
     "expand_to_run_dates",
+    "window_sums",
     "top_k",
     "top_k_per",
     "calendar_rollup",

@@ -8,6 +8,8 @@ the heavy input is scanned once and shuffled at most once on the group keys:
 * ``expand_to_run_dates`` is how a report is computed for many run dates in
   one job: daily partial aggregates are replicated to every run date whose
   window covers their day (at most the window length), with no join.
+* ``window_sums`` does the same for reports with many groups: it moves every
+  day once, to the other days of its group, and adds them up there.
 * ``top_k`` ends in ``TakeOrderedAndProject``; ``top_k_per`` uses a ranked
   window with a limit filter, which Spark turns into a partial per-partition
   top-k before the shuffle, so one large partition key never funnels all of
@@ -69,6 +71,42 @@ def expand_to_run_dates(
     )
 
 
+def window_sums(
+    daily: DataFrame,
+    keys: Sequence[str],
+    date_col: str,
+    columns: Sequence[str],
+    first_offset: int,
+    last_offset: int,
+    start: _dt.date,
+    end: _dt.date,
+    run_col: str = "run_date",
+) -> DataFrame:
+    """Sums of ``columns`` per group and run date D in [start, end] over the group's days
+    D+first_offset ... D+last_offset; a group without a day in that window has no row.
+
+    ``daily`` has one row per group and day.  A run date gets its row from the
+    latest day in its window, with the sums up to that day.
+    """
+    day = F.unix_date(date_col)
+    by_day = Window.partitionBy(*keys).orderBy(day)
+    following = F.lead(day).over(by_day)
+    length = last_offset - first_offset
+    # Windows that end `late` days after their latest day reach back as much less from it.
+    sums = [
+        F.sum(c).over(by_day.rangeBetween(late - length, 0)).alias(f"{c}_{late}")
+        for late in range(length + 1) for c in columns
+    ]
+    summed = daily.select(*keys, date_col, following.alias("_following"), *sums)
+    runs = []
+    for late in range(length + 1):
+        run = F.date_add(date_col, late - last_offset)
+        latest = F.col("_following").isNull() | (F.col("_following") > day + late)
+        runs.append(F.when(latest & run.between(F.lit(start), F.lit(end)),
+                           F.struct(run.alias(run_col), *[F.col(f"{c}_{late}").alias(c) for c in columns])))
+    return summed.select(*keys, F.inline(F.array_compact(F.array(*runs))))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows in the given order."""
     return df.orderBy(*order).limit(k)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import as_date, day_window
@@ -27,7 +27,7 @@ from adpulse.functions.numbers import (
     strict_integer_or_fail,
     strict_real_or_fail,
 )
-from adpulse.operators.shapes import expand_to_run_dates, top_k, top_k_per, with_total_row
+from adpulse.operators.shapes import expand_to_run_dates, top_k, top_k_per, window_sums, with_total_row
 
 SPEND = "decimal(28,2)"
 ADSET_KEYS = ["network", "campaign_name", "adset_name"]
@@ -195,16 +195,22 @@ def spend_movers_backfill(funnel: DataFrame, start, end, k: int = 10) -> DataFra
         "_s", F.coalesce(F.col("spend"), _zero_spend())
     )
     daily = rows.groupBy("date", *ADSET_KEYS).agg(F.sum("_s").alias("_s"))
-    roles = F.array(
-        F.struct(F.col("date").alias("run_date"), F.lit("curr").alias("role")),
-        F.struct(F.date_add(F.col("date"), 1).alias("run_date"), F.lit("prev").alias("role")),
+    # Every day is moved once, next to the ad set's other days.
+    by_day = Window.partitionBy(*ADSET_KEYS).orderBy("date")
+    next_day = F.date_add("date", 1)
+    beside = daily.select(
+        "date", *ADSET_KEYS, "_s",
+        F.when(F.date_add(F.lag("date").over(by_day), 1) == F.col("date"), F.lag("_s").over(by_day)).alias("_before"),
+        F.coalesce(F.lead("date").over(by_day) == next_day, F.lit(False)).alias("_goes_on"),
     )
-    tagged = daily.withColumn("_r", F.explode(roles)).where(
-        F.col("_r.run_date").between(F.lit(s), F.lit(e))
+    spends = lambda day, prev, curr: F.struct(
+        day.alias("run_date"), prev.cast(SPEND).alias("spend_prev"), curr.cast(SPEND).alias("spend_curr"))
+    days = F.array(
+        spends(F.col("date"), F.col("_before"), F.col("_s")),
+        F.when(~F.col("_goes_on"), spends(next_day, F.col("_s"), F.lit(None))),
     )
-    grouped = tagged.groupBy(F.col("_r.run_date").alias("run_date"), *ADSET_KEYS).agg(
-        F.sum(F.when(F.col("_r.role") == "prev", F.col("_s"))).cast(SPEND).alias("spend_prev"),
-        F.sum(F.when(F.col("_r.role") == "curr", F.col("_s"))).cast(SPEND).alias("spend_curr"),
+    grouped = beside.select(*ADSET_KEYS, F.inline(F.array_compact(days))).where(
+        F.col("run_date").between(F.lit(s), F.lit(e))
     )
     moved = grouped.withColumn("change", F.col("spend_curr") - F.col("spend_prev"))
     ranked = top_k_per(moved, ["run_date"], _mover_order(), k)
@@ -280,11 +286,7 @@ def _ranked_adsets_backfill(funnel, start, end, k, min_installs, ltv_factor, bes
     s, e = as_date(start), as_date(end)
     rows = adset_rows(funnel, s - _dt.timedelta(days=14), e - _dt.timedelta(days=6))
     daily = _adset_sums(rows, ["date", *ADSET_KEYS])
-    per_run = expand_to_run_dates(daily, "date", -14, -6, s, e).groupBy("run_date", *ADSET_KEYS).agg(
-        F.sum("spend").alias("spend"),
-        F.sum("installs").alias("installs"),
-        F.sum("predicted_value").alias("predicted_value"),
-    )
+    per_run = window_sums(daily, ADSET_KEYS, "date", ["spend", "installs", "predicted_value"], -14, -6, s, e)
     metrics = _adset_metrics(per_run, ltv_factor).where(F.col("installs") > F.lit(min_installs))
     roas = F.col("roas").desc() if best else F.col("roas").asc()
     ranked = top_k_per(metrics, ["run_date"], [roas, *[F.col(c).asc() for c in ADSET_KEYS]], k)

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adpulse import jobs
+from adpulse.operators.shapes import expand_to_run_dates, window_sums
 from adpulse.plans import funnel_reports as fr
 from adpulse.plans import kpi
 from adpulse.schemas import FUNNEL_SCHEMA, KPI_SEGMENTS_SCHEMA
@@ -211,6 +212,27 @@ def test_ranked_backfill_limits_each_partition_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(df) and "Partial" in _plan(df)
 
 
+@pytest.mark.parametrize("backfill", [fr.best_adsets_backfill, fr.worst_adsets_backfill, fr.spend_movers_backfill])
+def test_ranked_backfill_shuffles_no_row_per_run_date(spark, backfill):
+    above = _plan(backfill(funnel(spark, []), D, D + dt.timedelta(days=30))).split("Generate")[0]
+    assert "WindowGroupLimit" in above.split("Exchange")[-1]
+
+
+def test_window_sums_equal_sums_over_replicated_days(spark):
+    days = [("a", i, v) for i, v in [(0, 1), (1, None), (2, 4), (9, 8), (13, 16), (14, None), (30, 32)]] + [(None, 3, 64), (None, 5, 128), ("b", 40, 1)]
+    daily = spark.createDataFrame([(k, D + dt.timedelta(days=i), v) for k, i, v in days], "k string, date date, v bigint")
+    for window in [(-5, -2), (-1, 0), (0, 0), (-3, 4)]:
+        around = (*window, D + dt.timedelta(days=2), D + dt.timedelta(days=33))
+        want = expand_to_run_dates(daily, "date", *around).groupBy("k", "run_date").agg(F.sum("v").alias("v"))
+        assert _as_set(window_sums(daily, ["k"], "date", ["v"], *around)) == _as_set(want)
+
+
+def test_spend_movers_backfill_with_days_missing(spark):
+    days = [(D + dt.timedelta(days=i), "a", "c", "s", Decimal(i + 1)) for i in (0, 1, 4)]
+    got = {(r.run_date - D).days: (r.spend_prev, r.spend_curr, r.change) for r in fr.spend_movers_backfill(funnel(spark, days), D, D + dt.timedelta(days=5)).collect()}
+    assert got == {0: (None, 1, None), 1: (1, 2, 1), 2: (2, None, None), 4: (None, 5, None), 5: (5, None, None)}
+
+
 def test_partitioned_writes_keep_few_files_per_date(spark, sf001, scratch):
     import os
 
