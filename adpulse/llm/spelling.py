@@ -8,7 +8,7 @@ each of its characters.
 
 One edit spoils only the grams that were chosen by looking at the edited place.
 How many that are at most is known for each word, so near words share all
-others.  Merging the lists of a word's rarest grams, two at a time and as many
+others.  Merging the lists of a word's rarest grams, three at a time and as many
 as this bound asks for, finds every near word; an edit distance confirms it.
 """
 
@@ -30,7 +30,9 @@ SHORTEST_GRAM = 2
 LONGEST_GRAM = 4
 # A gram is extended while more than this share of the words have it, which bounds the dictionary.
 FREQUENT_SHARE = 1 / 2000
-_SHARED = 2
+# How many lists are merged at a time, at least and at most; near words share the more grams the longer they are.
+_LEAST_SHARED, _MOST_SHARED = 2, 3
+_LETTER_BITS = 63
 _BEGIN, _END = "\x02", "\x03"
 
 
@@ -93,27 +95,46 @@ def decomposed(word: str, grams: dict[str, int]) -> tuple[list[str], int]:
     return [f"{gram}{number or ''}" for _, gram, number in sorted(out)], max(looked_at)
 
 
-def _index(grams: dict[str, int]):
+def odd_letters(word: str) -> int:
+    """A bit for each letter that a word has an odd number of times; one edit turns two of them at most."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % _LETTER_BITS
+    return bits
+
+
+def _index(grams: dict[str, int], shared: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            words = batch["word"].to_pylist()
             keys = []
-            for word in batch["word"].to_pylist():
+            for word in words:
                 own, spoilt = decomposed(word, grams)
-                keys.append([f"{a} {b}" for a, b in combinations(own[:spoilt + _SHARED], _SHARED)])
-            yield pa.record_batch([batch["word"], pa.array(keys, pa.list_(pa.string()))], ["word", "keys"])
+                keys.append([" ".join(some) for some in combinations(own[:spoilt + shared], shared)])
+            yield pa.record_batch([batch["word"], pa.array(map(odd_letters, words), pa.int64()), pa.array(keys, pa.list_(pa.string()))], ["word", "letters", "keys"])
     return index
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """Pairs a, b of `words` (word, unique, five letters or more) that are exactly one edit apart, both ways round."""
-    keys = stored(words.select("word").mapInArrow(_index(gram_dictionary(words)), "word string, keys array<string>"), "word-grams")
-    listed = keys.select("word", F.char_length("word").alias("length"), F.explode("keys").alias("key")).select("word", "length", F.xxhash64("key").alias("key"))
-    # A word looks for others of its length and for those one letter longer.
-    longer = listed.select(F.col("word").alias("b"), "key", "length")
-    shorter = listed.select(F.col("word").alias("a"), "key", F.explode(F.array("length", F.col("length") + 1)).alias("length"), F.char_length("word").alias("own"))
-    met = shorter.join(longer, ["key", "length"]).where((F.col("own") < F.col("length")) | (F.col("a") < F.col("b")))
-    # Most pairs that meet fall here, and far fewer are left to be told apart from repeated ones.
-    pairs = stored(met.where(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct(), "near-words")
+def near_words(words: DataFrame, shared: int = _LEAST_SHARED) -> DataFrame:
+    """Pairs a, b of `words` (word, unique) that are exactly one edit apart, both ways round.
+
+    Words have `shared` + LONGEST_GRAM - 1 letters or more.
+    """
+    keys = stored(words.select("word").mapInArrow(_index(gram_dictionary(words), shared), "word string, letters long, keys array<string>"), "word-grams")
+    listed = keys.select("word", "letters", F.char_length("word").alias("length"), F.explode("keys").alias("key"))
+    under = lambda length: listed.select(F.xxhash64("key", length).alias("key"), "letters", "word")
+    # Words are listed by their own length, once for both joins; they look there for others as long as they are and one letter longer.
+    b = under(F.col("length")).alias("b")
+    # Most pairs that meet differ in more letters than an edit changes.
+    alike = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2
+    near = F.when(alike, F.levenshtein("a.word", "b.word", 1) == 1)
+
+    def met(a: DataFrame, once: Column) -> DataFrame:
+        return a.alias("a").join(b, F.col("a.key") == F.col("b.key")).where(once & near).select(F.col("a.word").alias("a"), F.col("b.word").alias("b"))
+
+    same = met(under(F.col("length")), F.col("a.word") < F.col("b.word"))
+    longer = met(under(F.col("length") + 1), F.lit(True))
+    pairs = stored(same.union(longer).distinct(), "near-words")
     return pairs.union(pairs.select("b", "a"))
 
 
@@ -128,11 +149,12 @@ def spelling_variants(docs: DataFrame, least_chars: int = 6, least_count: int =
     following forms ends, the word itself without a form), n, n_near (near words)
     and form_n.  Null and empty texts have no words; repeated rows count each time.
     """
-    if least_chars + 1 - LONGEST_GRAM < _SHARED:
+    shared = min(_MOST_SHARED, least_chars + 1 - LONGEST_GRAM)
+    if shared < _LEAST_SHARED:
         raise ValueError(f"words of {least_chars} letters share too few grams")
     words = stored(word_counts(docs).where((F.char_length("word") >= least_chars) & (F.col("n") >= least_count)), "word-counts")
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("b").alias("word")))
-    around = near_words(words).join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")), "b").groupBy(F.col("a").alias("word")).agg(
+    around = near_words(words, shared).join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")), "b").groupBy(F.col("a").alias("word")).agg(
         F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     far_more = -F.col("best.rank") >= times * F.col("n")
     formed = stored(words.join(around, "word", "left").select(

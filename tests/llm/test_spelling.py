@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from adpulse.llm.spelling import decomposed, spelling_variants
+from adpulse.llm.spelling import decomposed, odd_letters, spelling_variants
 
 
 def one_edit(a, b):
@@ -57,3 +57,9 @@ def test_one_edit_spoils_no_more_grams_than_counted():
     for at in range(6):
         for edited in ("abcdef"[:at] + "x" + "abcdef"[at + 1:], "abcdef"[:at] + "abcdef"[at + 1:], "abcdef"[:at] + "x" + "abcdef"[at:]):
             assert len(set(own) & set(decomposed(edited, grams)[0])) >= len(own) - spoilt
+
+
+def test_one_edit_turns_two_letter_bits_at_most():
+    for edited in ("abxdef", "abdef", "abcxdef", "abcdefÿ", "ébcdef", "aacdef"):
+        assert 0 < (odd_letters("abcdef") ^ odd_letters(edited)).bit_count() <= 2
+    assert (odd_letters("abcdef") ^ odd_letters("xyzdef")).bit_count() == 6
