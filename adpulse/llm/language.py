@@ -94,7 +94,7 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, steps: int = 150) ->
     step = 1 / (0.01 + 4 * cost)
     for t in range(steps):
         slack = np.maximum(0, 1 - y * (x @ ahead))
-        grad = 0.01 * ahead - 2 * x.T @ (c * y * slack)
+        grad = 0.01 * ahead - 2 * (x.T @ (c * y * slack))  # without the brackets all of x is copied
         new = ahead - step * grad
         ahead = new + t / (t + 3) * (new - w)
         w = new

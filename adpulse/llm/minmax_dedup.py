@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adpulse.llm.links import components, stored
+from adpulse.llm.links import components, maybe_in, parted, stored
 from adpulse.llm.textbytes import Block, blocks, scramble
 from adpulse.llm.wordbpe import _power
 
@@ -145,7 +145,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     members = stored(rows.join(shared, "key").join(nodes.select("id", "n", *_SKETCH), "id"), "band-members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_gather(width), "id long, shingles array<long>"), "shingle-sets")
+    sets = stored(maybe_in(docs, "doc_id", wanted).join(wanted, "doc_id").mapInArrow(_gather(width), "id long, shingles array<long>"), "shingle-sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
@@ -189,5 +189,7 @@ def _label(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """`docs` with one document of each group of near duplicates, the one with the smallest doc_id."""
-    gone = near_duplicates(docs, **options).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stored(near_duplicates(docs, **options).where("NOT kept").select("doc_id").distinct(), "surplus-documents")
+    maybe, others = parted(docs, "doc_id", gone)
+    left = maybe.join(gone.withColumn("gone", F.lit(True)), "doc_id", "left").where("gone IS NULL")
+    return others.union(left.select(*docs.columns))
