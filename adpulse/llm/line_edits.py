@@ -17,7 +17,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adpulse.llm.links import components, maybe_in, stored
+from adpulse.llm.links import components, maybe_in, parted, stored
 from adpulse.llm.words import having
 
 _NOT_BLANK = r"\S"
@@ -25,63 +25,43 @@ _PARTS = 16
 _LONGS = 4
 
 
-def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
-    """Where segment `number` of `count` begins in lines of a length (from 0), and its size; the last ones take the rest."""
-    base, longer = F.floor(length / count), length % count
-    extra = F.greatest(F.lit(0), number - (count - longer))
-    return (base * number + extra).cast("int"), (base + (number >= count - longer).cast("int")).cast("int")
-
-
 def _piece(line: Column, begin: Column, size: Column) -> Column:
     """Characters of a line in UTF-32, where each takes four bytes and none has to be counted."""
     return F.substring(line, begin * 4 + 1, size * 4)
 
 
-def _key(length: Column, number: int, piece: Column) -> Column:
-    return F.xxhash64(length, F.lit(number), piece)
-
+def sought_places(edits: int, shorter: int) -> list[tuple[int, int, int]]:
+    """Where a line looks for the segments of lines that are `shorter` characters shorter: (segment, shorter, how far it has moved).
 
-def _rest_keys(line: Column, length: Column, shorter: int, count: int = 4) -> list[Column]:
-    """What is left of a line without each of `count` segments, as lines `shorter` characters shorter are cut.
-
-    One edit touches one segment, so all the rest is equal.  That tells short
-    lines apart, whose single segments are often just an indent.
+    Segment i lies at most i places off, seen from the left, and at most
+    `edits` - i off, seen from the right; both must hold.  Among equally long
+    lines the indexed keys serve for segments in place.  Two edits move the
+    middle one to the right in one of the lines if to the left in the other,
+    so looking to the right is enough.
     """
-    out = []
-    for i in range(count):
-        begin, size = _segment(length - shorter, i, count)
-        rest = _piece(line, F.lit(0), begin), _piece(line, begin + size + shorter, length)
-        out.append(F.xxhash64((length - shorter).cast("int"), F.lit(i), *rest))
-    return out
-
-
-def index_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """The keys under which a line (in UTF-32) is found, one per segment."""
     if edits == 1:
-        return _rest_keys(line, length, 0)
-    out = []
-    for i in range(edits + 1):
-        begin, size = _segment(length, i, edits + 1)
-        out.append(_key(length, i, _piece(line, begin, size)))
-    return out
+        return [(i, shorter, 0) for i in range(4)] if shorter else []
+    every = [(i, shorter, shift) for i in range(edits + 1) for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
+    return [p for p in every if shorter or p[2] > 0 or edits > 2 and p[2] < 0]
 
 
-def probe_keys(line: Column, length: Column, edits: int, shorter: int) -> list[Column]:
-    """The keys under which lines that are `shorter` characters shorter may be found.
+def line_keys(line: Column, length: Column, edits: int, places: list[tuple[int, int, int]], least: int = 0, below: int = 1 << 30) -> Column:
+    """A key for each of `places` in a line (in UTF-32); null if the lines sought there don't have `least` to `below` - 1 characters.
 
-    Segment i lies at most i places off, seen from the left, and at most
-    `edits` - i off, seen from the right; both must hold.
+    Under one edit a key is what is left of the line without one of four
+    segments.  All that is equal, and it tells short lines apart, whose single
+    segments are often just an indent.
     """
-    if edits == 1:
-        return _rest_keys(line, length, shorter)
-    out = []
-    for i in range(edits + 1):
-        begin, size = _segment(length - shorter, i, edits + 1)
-        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-            place = begin + shift
-            inside = (place >= 0) & (place + size <= length)
-            out.append(F.when(inside, _key((length - shorter).cast("int"), i, _piece(line, F.greatest(place, F.lit(0)), size))))
-    return out
+    count = 4 if edits == 1 else edits + 1
+
+    def key(place: Column) -> Column:
+        number, sought = place["number"], length - place["shorter"]
+        begin, end = (F.floor(sought * n / count).cast("int") for n in (number, number + 1))
+        pieces = [_piece(line, F.lit(0), begin), _piece(line, end + place["shorter"], length)] if edits == 1 else [_piece(line, begin + place["shift"], end - begin)]
+        return F.when((sought >= least) & (sought < below), F.xxhash64(sought, number, *pieces))
+
+    # As a function of the place: written out for each of them, the code is too long for the JVM to compile.
+    return F.transform(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(("number", "shorter", "shift"), p)]) for p in places]), key)
 
 
 def edits_borne(length: Column, edits: int, least_chars: int) -> Column:
@@ -164,15 +144,15 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _keys(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
     """The keys of every line: those under which it is found, and those under which it looks for others."""
     line, length = F.col("wide"), F.col("length")
-    borne = lambda shorter: edits_borne(length - shorter, edits, least_chars)
     wide = lines.select("id", F.encode("line", "UTF-32").alias("wide"), F.char_length("line").alias("length"))
-    # Lines of one kind at a time, as the keys of all together make code too long for the JVM to compile.
+    # The shortest lines that bear 1, 2, ... edits, as in edits_borne.
+    least = [max(e + 1, -(-e * max(least_chars, 1) // edits)) for e in range(1, edits + 1)] + [1 << 30]
     kinds = []
-    for e in range(1, edits + 1):
-        # Under equal lengths the keys in place are the indexed ones; only shifted ones are new.
-        sought = [F.when(borne(s) == e, F.array(*probe_keys(line, length, e, s))) for s in range(e + 1) if s or e > 1]
-        kinds.append(wide.where((borne(0) >= e) & (borne(e) <= e)).select("id", F.when(borne(0) == e, F.array(*index_keys(line, length, e))).alias("index"), *[k.alias(f"sought{i}") for i, k in enumerate(sought)]).select(
-            "id", "index", F.flatten(F.array_compact(F.array(*[f"sought{i}" for i in range(len(sought))]))).alias("probes")))
+    for e, low, high in zip(range(1, edits + 1), least, least[1:]):
+        indexed = [(i, 0, 0) for i in range(4 if e == 1 else e + 1)]
+        sought = [p for shorter in range(e + 1) for p in sought_places(e, shorter)]
+        kinds.append(wide.where((length >= low) & (length < high + e)).select(
+            "id", line_keys(line, length, e, indexed, low, high).alias("index"), line_keys(line, length, e, sought, low, high).alias("probes")))
     return reduce(DataFrame.union, kinds)
 
 
@@ -187,9 +167,10 @@ def line_groups(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
     keys = known.select("id", F.lit(True).alias("indexed"), F.explode("index").alias("key")).union(known.select("id", F.lit(False), F.explode("probes"))).where("key IS NOT NULL")
     # Few keys belong to more than one line; only the lines that have them are compared.
     shared = stored(keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("indexed").alias("indexed")).where("a != b AND indexed").select("key"), "shared-keys")
-    meeting = stored(maybe_in(keys, "key", shared).join(shared, "key").select("id", "key", "indexed").distinct(), "meeting-lines")
+    meeting = stored(maybe_in(keys, "key", shared).join(shared, "key").groupBy("id", "key").agg(F.max("indexed").alias("indexed")), "meeting-lines")
     ids = meeting.select("id").distinct()
-    texts = maybe_in(lines.select("id", "line"), "id", ids).join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"), F.count("*").alias("times"))
+    # Not a semi join: Spark would run that before the filter and shuffle every line.
+    texts = maybe_in(lines.select("id", "line"), "id", ids).join(ids, "id").groupBy("id").agg(F.any_value("line").alias("line"), F.count("*").alias("times"))
     texts = stored(texts.select("id", "line", "times", edits_borne(F.char_length("line"), edits, least_chars).alias("borne"), turned_bits(F.col("line")).alias("bits")), "line-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -262,6 +243,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 50)
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", text).alias("row_key"))
     staying = lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), "gone"), lambda n: F.get(lines, n - 1))
     left = F.array_join(having(F.split("doc.text", "\n"), staying), "\n")
-    changed = keyed.join(gone, "row_key", "left").withColumn("left", F.when(F.col("gone").isNotNull(), left))
-    return changed.where(F.col("left").isNull() | F.col("left").rlike(_NOT_BLANK)).select(
+    maybe, others = parted(keyed, "row_key", gone)
+    changed = maybe.join(gone, "row_key", "left").withColumn("left", F.when(F.col("gone").isNotNull(), left)).select("doc", "left")
+    return changed.union(others.select("doc", F.lit(None).cast("string"))).where(F.col("left").isNull() | F.col("left").rlike(_NOT_BLANK)).select(
         *[F.coalesce("left", "doc.text").alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -174,6 +175,37 @@ def test_edited_lines_match_all_pairs(spark):
     assert len(found) == len(lines) and 20 < len(set(first.values())) < len(distinct)
 
 
+def test_lines_two_edits_apart_share_a_key_and_list_none_twice(spark):
+    rng = random.Random(4)
+    lines = []
+    for size in (50, 51, 52, 53, 75):
+        for _ in range(60):
+            base = [rng.choice("abc") for _ in range(size)]
+            copy = list(base)
+            for _ in range(2):
+                at = rng.randrange(len(copy))
+                copy[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "k"])
+            pair = len(lines) // 2
+            lines += [("".join(base), pair, 0), ("".join(copy), pair, 1)]
+    made = spark.createDataFrame(lines, "line string, pair long, side int").withColumn("id", F.col("pair") * 2 + F.col("side"))
+    keys = {r.id: ({*r["index"]} - {None}, {*r.probes} - {None}) for r in line_edits._keys(made, 2, 50).groupBy("id").agg(
+        F.flatten(F.collect_list("index")).alias("index"), F.flatten(F.collect_list("probes")).alias("probes")).collect()}
+    assert all(not index & probes for index, probes in keys.values())
+    for (a, pair, _), (b, _, _) in zip(lines[::2], lines[1::2]):
+        if min(len(a), len(b)) >= 50:
+            (index, probes), (other_index, other_probes) = keys[2 * pair], keys[2 * pair + 1]
+            assert index & (other_index | other_probes) or probes & other_index, (a, b)
+
+
+def test_fitting_languages_copies_no_features():
+    x = np.random.default_rng(1).random((1_000, 4_096), dtype=np.float32)
+    tracemalloc.start()
+    language._svm(x, np.where(x[:, 0] > 0.5, 1, -1).astype(np.float32), steps=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < x.nbytes / 4
+
+
 def test_mix_meets_its_targets(docs, rows):
     sizes, taken, targets, largest = Counter(), Counter(), {}, Counter()
     for r in curriculum.mix(docs).collect():
