@@ -87,6 +87,17 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return roots / np.maximum(norms, 1e-9), norms[:, 0] > 0
 
 
+def _packed(row: np.ndarray) -> bytes:
+    """The slots and values of a row of half floats that aren't 0; packed rows sort as the bytes of whole ones do."""
+    slots = np.flatnonzero(row)
+    return np.stack([(0xFFFF - slots).astype(">u2").view("<u2"), row[slots].view("<u2")], axis=1).tobytes()
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.frombuffer(data, dtype="<u2").reshape(-1, 2)
+    return 0xFFFF - np.ascontiguousarray(pairs[:, 0]).view(">u2").astype(np.int64), np.ascontiguousarray(pairs[:, 1]).view("<f2")
+
+
 def _svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, steps: int = 150) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge, classes weighed alike), by accelerated descent."""
     c = np.where(y > 0, cost / max(1, (y > 0).sum()), cost / max(1, (y < 0).sum())).astype(np.float32)
@@ -105,8 +116,8 @@ def fit_language(docs: DataFrame, max_texts: int = 6_000) -> LanguageModel:
     """Fit from `docs` (doc_id, text, lang); rows without text or lang are left out.
 
     About `max_texts` texts, the same number for each language and picked by a
-    hash of the id, are used; they reach the driver as piece counts of fixed
-    size.
+    hash of the id, are used; they reach the driver as the counts of the pieces
+    they have, of which there are at most 4,096.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -121,7 +132,7 @@ def fit_language(docs: DataFrame, max_texts: int = 6_000) -> LanguageModel:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 x, some = _features(part["text"])
-                rows = [r.tobytes() if ok else None for r, ok in zip(x.astype(np.float16), some)]
+                rows = [_packed(r) if ok else None for r, ok in zip(x.astype(np.float16), some)]
                 yield pa.record_batch([part["lang"], pa.array(rows, pa.binary())], ["lang", "x"])
 
     rows = sample.mapInArrow(describe, "lang string, x binary").where("x IS NOT NULL").toArrow()
@@ -131,16 +142,19 @@ def fit_language(docs: DataFrame, max_texts: int = 6_000) -> LanguageModel:
     order = pc.sort_indices(rows, [("lang", "ascending"), ("x", "ascending")]).to_numpy()
     langs = np.array(rows["lang"].to_pylist())[order]
     languages = sorted(set(langs.tolist()))
-    x = np.empty((rows.num_rows, 1 << _BITS), dtype=np.float32)
+    x = np.zeros((rows.num_rows, 1 << _BITS), dtype=np.float32)
     for place, value in zip(np.argsort(order), rows["x"]):
-        x[place] = np.frombuffer(value.as_buffer(), dtype=np.float16)
+        slots, values = _unpacked(value.as_buffer())
+        x[place, slots] = values
     del rows
     kinds = np.array([family_of(lang) for lang in langs])
     families = sorted(set(kinds))
     pairs = [(a, b) for f in families for a, b in combinations([v for v in languages if family_of(v) == f], 2)]
     columns = [_svm(x, np.where(kinds == f, 1, -1).astype(np.float32)) for f in families] if len(families) > 1 else []
     for a, b in pairs:
-        own = (langs == a) | (langs == b)
+        own = np.flatnonzero((langs == a) | (langs == b))
+        if own[-1] - own[0] < len(own):
+            own = slice(own[0], own[-1] + 1)  # neighbours need no copy
         columns.append(_svm(x[own], np.where(langs[own] == a, 1, -1).astype(np.float32)))
     return LanguageModel(languages, families, pairs, np.stack(columns, axis=1) if columns else np.zeros((x.shape[1], 0), np.float32))
 
@@ -159,8 +173,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | N
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
                 x, some = _features(part["text"])
                 some &= part["_lettered"].to_numpy(zero_copy_only=False) & (len(model.languages) > 0)
                 best, score = model.predict(x) if model.languages else (np.zeros(len(x), np.int64), np.zeros(len(x)))

@@ -30,6 +30,8 @@ BAND_VALUES = 6
 BANDS = 32
 ROUNDS = 2
 SKETCH_LONGS = 8
+#: Of text hashed at once; each byte takes some 70 more meanwhile, in every task.
+BLOCK_BYTES = 1 << 18
 
 _PERMUTATIONS = BAND_VALUES * BANDS // 2
 _FACTORS = (scramble(np.arange(1, _PERMUTATIONS + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -96,7 +98,7 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _describe(width: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK_BYTES):
                 sets = shingle_sets(block, width)
                 full = [i for i, s in enumerate(sets) if len(s)]
                 keys, sketch = [None] * len(sets), np.zeros((len(sets), SKETCH_LONGS), dtype=np.int64)
@@ -115,7 +117,7 @@ def _describe(width: int):
 def _gather(width: int):
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK_BYTES):
                 sets = [s.view(np.int64) for s in shingle_sets(block, width)]
                 yield pa.record_batch([batch["doc_id"].take(pa.array(block.rows)), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
     return gather
@@ -139,11 +141,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketched = stored(docs.mapInArrow(_describe(width), "id long, n long, same binary, keys array<long>, " + ", ".join(f"{c} long" for c in _SKETCH)), "sketches")
     usable = sketched.where("n > 0 AND id IS NOT NULL")
     first = stored(usable.groupBy("same").agg(F.min("id").alias("node")), "equal-sets")
-    nodes = usable.join(first.select(F.col("node").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id", "same"])
+    nodes = stored(usable.join(first.select(F.col("node").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id", "same"]), "nodes")
 
     rows = nodes.select("id", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    members = stored(rows.join(shared, "key").join(nodes.select("id", "n", *_SKETCH), "id"), "band-members")
+    shared = stored(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key"), "shared-keys")
+    # Most keys have one member; without the filter all of them would be shuffled and sorted once more.
+    members = stored(maybe_in(rows, "key", shared).join(shared, "key").join(nodes.select("id", "n", *_SKETCH), "id"), "band-members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(maybe_in(docs, "doc_id", wanted).join(wanted, "doc_id").mapInArrow(_gather(width), "id long, shingles array<long>"), "shingle-sets")
 

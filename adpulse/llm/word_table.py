@@ -51,7 +51,8 @@ def encode_texts(docs: DataFrame, definition: str, parts: int = 512, decoded: bo
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(shared.value)
-        for batch in batches:
+        # Small blocks, since a task puts a whole one back together at a time.
+        for batch in (b.slice(at, 2_500) for b in batches for at in range(0, b.num_rows, 2_500)):
             texts = tokenizer.cut(v.as_py() for v in batch["text"])
             block = uuid.uuid4().hex
             hashes = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) % parts for w in texts.distinct), dtype=np.int32, count=len(texts.distinct))

@@ -11,6 +11,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -74,6 +75,17 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_sketching_documents_takes_little_memory():
+    rng = random.Random(11)
+    batch = pa.record_batch([pa.array(range(1_000)), pa.array([_prose(rng, 400) for _ in range(1_000)])], ["doc_id", "text"])
+    for sketch in (minmax_dedup._describe(5), minmax_dedup._gather(5)):
+        tracemalloc.start()
+        assert sum(out.num_rows for out in sketch(iter([batch]))) == 1_000
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 32 << 20
+
+
 def test_encoding_matches_the_library(docs, rows, definition):
     library = Tokenizer.from_str(definition)
     encoded = word_table.encode_texts(docs, definition, parts=8, decoded=True)
@@ -206,6 +218,19 @@ def test_fitting_languages_copies_no_features():
     assert most < x.nbytes / 4
 
 
+def test_packed_features_are_small_whole_and_sort_as_before():
+    rng = np.random.default_rng(2)
+    rows = [np.where(rng.random(4_096) < 0.1, rng.random(4_096) + 0.01, 0).astype(np.float16) for _ in range(50)]
+    rows += [np.where(np.arange(4_096) < n, row, 0).astype(np.float16) for row in rows[:10] for n in (1_000, 3_000)]
+    packed = [language._packed(row) for row in rows]
+    for row, data in zip(rows, packed):
+        slots, values = language._unpacked(data)
+        again = np.zeros_like(row)
+        again[slots] = values
+        assert (again == row).all() and len(data) < row.nbytes / 3
+    assert sorted(range(len(rows)), key=lambda i: packed[i]) == sorted(range(len(rows)), key=lambda i: rows[i].tobytes())
+
+
 def test_mix_meets_its_targets(docs, rows):
     sizes, taken, targets, largest = Counter(), Counter(), {}, Counter()
     for r in curriculum.mix(docs).collect():
