@@ -83,10 +83,12 @@ class WordTokenizer:
                 out += [plain[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
         return out
 
-    def cut(self, texts: Iterable[str | None], block_chars: int = 1 << 20) -> CutTexts:
-        """The words of `texts`, null as empty.  Each text is let go once its block is cut."""
-        numbers: dict[str, int] = {}
-        distinct: list[str] = []
+    def cut(self, texts: Iterable[str | None], block_chars: int = 1 << 20, known: dict[str, int] | None = None) -> CutTexts:
+        """The words of `texts`, null as empty.  Each text is let go once its block is cut; each byte of a block takes some 70 more meanwhile.
+
+        `known` has the numbers of words of earlier texts and gets those of new words.
+        """
+        numbers = {} if known is None else known
         codes: list[np.ndarray] = []
         counts = array("q")
         plain: list[bytes] = []
@@ -98,8 +100,7 @@ class WordTokenizer:
             for i, word in enumerate(words):
                 at = numbers.get(word)
                 if at is None:
-                    at = numbers[word] = len(distinct)
-                    distinct.append(word)
+                    at = numbers[word] = len(numbers)
                 out[i] = at
             return out
 
@@ -135,7 +136,7 @@ class WordTokenizer:
                 codes.append(own)
                 counts[row] = len(own)
         flush()
-        return CutTexts(distinct, np.concatenate([np.empty(0, np.int32), *codes]), np.append(0, np.cumsum(counts)))
+        return CutTexts(list(numbers), np.concatenate([np.empty(0, np.int32), *codes]), np.append(0, np.cumsum(counts)))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (one more offset at the end)."""

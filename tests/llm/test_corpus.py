@@ -98,6 +98,17 @@ def test_encoding_matches_the_library(docs, rows, definition):
         assert r.text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_thousands_of_texts_list_a_word_once(spark, definition, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_table, "scratch_dir", lambda *_: str(tmp_path / "blocks"))
+    docs = spark.range(0, 6_000, 1, 1).selectExpr("id AS doc_id", "concat('stone river ', id % 50) AS text")
+    encoded = word_table.encode_texts(docs, definition, parts=1)
+    assert spark.read.parquet(str(tmp_path / "blocks")).where("part = 0").count() == 1
+    library, found = Tokenizer.from_str(definition), {r.doc_id: r.ids for r in encoded.collect()}
+    assert len(found) == 6_000
+    for i in (0, 999, 1_000, 5_999):
+        assert np.frombuffer(found[i], "<u4").tolist() == library.encode(f"stone river {i % 50}", add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, docs, rows, definition, tmp_path):
     library = Tokenizer.from_str(definition)
     token_files.write_token_files(token_files.tokenize(docs, definition, end_id=1), str(tmp_path / "tokens"))
