@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from adpulse.llm.textbytes import MIX, blocks, grams, letters
+from adpulse.llm.textbytes import MIX, blocks, grams, letters, releasing
 
 UNDETERMINED = "und"
 #: Families of ISO 639-1 languages; a language in none of them is a family of its own.
@@ -135,7 +135,7 @@ def fit_language(docs: DataFrame, max_texts: int = 6_000) -> LanguageModel:
                 rows = [_packed(r) if ok else None for r, ok in zip(x.astype(np.float16), some)]
                 yield pa.record_batch([part["lang"], pa.array(rows, pa.binary())], ["lang", "x"])
 
-    rows = sample.mapInArrow(describe, "lang string, x binary").where("x IS NOT NULL").toArrow()
+    rows = sample.mapInArrow(releasing(describe), "lang string, x binary").where("x IS NOT NULL").toArrow()
     if not rows.num_rows:
         return LanguageModel([], [], [], np.zeros((1 << _BITS, 0), np.float32))
     # Sorted, so that rows that arrive in another order give the same model.
@@ -186,4 +186,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | N
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
     source = docs.select(*dict.fromkeys([*keep, "text"]), lettered)
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return source.mapInArrow(identify, f"{schema}, lang_pred string, score double")
+    return source.mapInArrow(releasing(identify), f"{schema}, lang_pred string, score double")

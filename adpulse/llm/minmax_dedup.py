@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adpulse.llm.links import components, maybe_in, parted, stored
-from adpulse.llm.textbytes import Block, blocks, scramble
+from adpulse.llm.textbytes import Block, blocks, releasing, scramble
 from adpulse.llm.wordbpe import _power
 
 BAND_VALUES = 6
@@ -138,7 +138,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component_id.  Rows that repeat an id share its component.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = stored(docs.mapInArrow(_describe(width), "id long, n long, same binary, keys array<long>, " + ", ".join(f"{c} long" for c in _SKETCH)), "sketches")
+    sketched = stored(docs.mapInArrow(releasing(_describe(width)), "id long, n long, same binary, keys array<long>, " + ", ".join(f"{c} long" for c in _SKETCH)), "sketches")
     usable = sketched.where("n > 0 AND id IS NOT NULL")
     first = stored(usable.groupBy("same").agg(F.min("id").alias("node")), "equal-sets")
     nodes = stored(usable.join(first.select(F.col("node").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id", "same"]), "nodes")
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Most keys have one member; without the filter all of them would be shuffled and sorted once more.
     members = stored(maybe_in(rows, "key", shared).join(shared, "key").join(nodes.select("id", "n", *_SKETCH), "id"), "band-members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(maybe_in(docs, "doc_id", wanted).join(wanted, "doc_id").mapInArrow(_gather(width), "id long, shingles array<long>"), "shingle-sets")
+    sets = stored(maybe_in(docs, "doc_id", wanted).join(wanted, "doc_id").mapInArrow(releasing(_gather(width)), "id long, shingles array<long>"), "shingle-sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")

@@ -83,7 +83,7 @@ class WordTokenizer:
                 out += [plain[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
         return out
 
-    def cut(self, texts: Iterable[str | None], block_chars: int = 1 << 20, known: dict[str, int] | None = None) -> CutTexts:
+    def cut(self, texts: Iterable[str | None], block_chars: int = 1 << 18, known: dict[str, int] | None = None) -> CutTexts:
         """The words of `texts`, null as empty.  Each text is let go once its block is cut; each byte of a block takes some 70 more meanwhile.
 
         `known` has the numbers of words of earlier texts and gets those of new words.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from adpulse.llm import curriculum, language, line_edits, line_quality, minmax_dedup, order_minhash, token_files, toxicity, warc, word_table
+from adpulse.llm import curriculum, language, line_edits, line_quality, minmax_dedup, order_minhash, token_files, toxicity, warc, word_table, wordbpe
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score double, label string"
 WORDS = "the of and ring stone river cloud light under over paper green house seven table winter".split()
@@ -86,6 +86,16 @@ def test_sketching_documents_takes_little_memory():
         assert peak < 32 << 20
 
 
+def test_cutting_texts_takes_little_memory(definition):
+    rng = random.Random(12)
+    texts, tokenizer = [_prose(rng, 400) for _ in range(1_000)], wordbpe.load(definition)
+    tracemalloc.start()
+    assert len(tokenizer.cut(texts).offsets) == 1_001
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
+
+
 def test_encoding_matches_the_library(docs, rows, definition):
     library = Tokenizer.from_str(definition)
     encoded = word_table.encode_texts(docs, definition, parts=8, decoded=True)
